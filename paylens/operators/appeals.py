@@ -10,6 +10,19 @@ from paylens.operators.orders import unified_orders
 from paylens.sources.tables import Tables
 
 APPEAL_COLUMNS = ("order_id", "id", "decline_reason_id", "created_at", "updated_at")
+ORDERS_WITH_APPEALS_COLUMNS = (
+    "order_id",
+    "order_type",
+    "client_id",
+    "client_name",
+    "currency",
+    "status_id",
+    "amount",
+    "banking_details_issued",
+    "created_at",
+    "has_appeal",
+    "reason",
+)
 
 
 def latest_appeal_per_order(appeal: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``<table>.parquet``
 for every source table, and returns the report as a DataFrame, using the
-standard reporting calendar below. Jobs that write keep their tables under
+standard reporting calendar of :mod:`paylens.plans.calendar`. Jobs that write keep their tables under
 the session's shared checkpoint folder (:mod:`paylens.sources.workspace`).
 """
 
@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import appeals, orders, tickets
 from paylens.plans import jobs, merchant_reports, order_history, payer_dashboard
+from paylens.plans.calendar import (
+    AS_OF,
+    HISTORY_CLIENT,
+    HISTORY_PAYER,
+    RESEARCH_END,
+    RESEARCH_START,
+    YEAR_END,
+    YEAR_START,
+)
 from paylens.sources.snapshots import SnapshotTable
 from paylens.sources.tables import Tables
 from paylens.sources.workspace import job_folder
 
-# Reporting calendar: the dashboard date, the merchant research period and
-# the analysis year.
-AS_OF = dt.date(2025, 8, 31)
-RESEARCH_START, RESEARCH_END = dt.date(2025, 6, 1), dt.date(2025, 8, 31)
-YEAR_START, YEAR_END = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
-# One payer's history: the busiest payer and the client name it is looked up at.
-HISTORY_PAYER, HISTORY_CLIENT = "4242424", "ООО «Северный ветер 33»"
-
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables.from_folder(spark, folder)
@@ -63,7 +64,8 @@ def latest_appeal_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_with_appeals(spark: SparkSession, folder: str) -> DataFrame:
-    return appeals.orders_with_appeals(_tables(spark, folder))
+    rows = appeals.orders_with_appeals(_tables(spark, folder))
+    return rows.select(*appeals.ORDERS_WITH_APPEALS_COLUMNS)
 
 
 # Payer dashboard
