@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import appeals, orders, tickets
-from paylens.plans import jobs, merchant_reports, order_history, payer_dashboard
+from paylens.plans import analytics, data_quality, ingest, jobs, merchant_reports, order_history, payer_dashboard
 from paylens.plans.calendar import (
     AS_OF,
     HISTORY_CLIENT,
@@ -180,3 +180,148 @@ def payer_order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_history_all(spark: SparkSession, folder: str) -> DataFrame:
     return order_history.order_history_all(_tables(spark, folder))
+
+
+# Analytics over the analysis year
+
+
+def client_weekly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_weekly_volume(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def client_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_conversion_rates(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def client_currency_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_currency_monthly_volume(_tables(spark, folder))
+
+
+def client_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_status_breakdown(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def client_ticket_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_ticket_rates(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def client_appeal_reason_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_appeal_reason_shares(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def engine_success_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.engine_success_rates(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def daily_active_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_active_cohort_size(_tables(spark, folder).invoice, YEAR_START, YEAR_END)
+
+
+def weekly_active_payers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_active_payers(_tables(spark, folder).invoice, YEAR_START, YEAR_END)
+
+
+def payer_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_monthly_retention(_tables(spark, folder).invoice)
+
+
+def payer_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_net_flow(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def payer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_lifetime_summary(_tables(spark, folder))
+
+
+def payer_cross_client_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_cross_client_activity(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def payer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_concentration(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def failure_causes_by_client_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.failure_causes_by_client_day(_tables(spark, folder).invoice, YEAR_START, YEAR_END)
+
+
+def error_code_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.error_code_frequencies(_tables(spark, folder).invoice, YEAR_START, YEAR_END)
+
+
+def appeal_reason_by_failure_cause(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.appeal_reason_by_failure_cause(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def ticket_outcomes_by_client_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ticket_outcomes_by_client_day(_tables(spark, folder).ticket, YEAR_START, YEAR_END)
+
+
+def operator_ticket_load(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.operator_ticket_load(_tables(spark, folder).ticket, YEAR_START, YEAR_END)
+
+
+def appeal_resolution_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.appeal_resolution_latency(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def ticket_response_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ticket_response_latency(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def client_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.client_volume_anomalies(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def approx_distinct_payers_by_client_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_payers_by_client_day(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_amount_quantiles(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
+# Data quality
+
+
+def duplicate_ticket_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.duplicate_ticket_rows(_tables(spark, folder).ticket)
+
+
+def invalid_ticket_info_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.invalid_ticket_info_rows(_tables(spark, folder).ticket)
+
+
+def orphan_order_references(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.orphan_order_references(_tables(spark, folder))
+
+
+def order_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.order_id_collisions(_tables(spark, folder))
+
+
+def client_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.client_name_collisions(_tables(spark, folder).table("client"))
+
+
+# Ingest
+
+
+def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def invoice_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.invoice_ingest(spark, _raw(spark, folder, "invoice"), job_folder(spark, "ingest", folder))
+
+
+def withdraw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.withdraw_ingest(spark, _raw(spark, folder, "withdraw"), job_folder(spark, "ingest", folder))
+
+
+def ticket_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ticket_ingest(spark, _raw(spark, folder, "ticket"), job_folder(spark, "ingest", folder))
+
+
+def appeal_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.appeal_ingest(spark, _raw(spark, folder, "appeal"), job_folder(spark, "ingest", folder))
