@@ -363,3 +363,335 @@ BY_REPORT: dict[str, str] = {
     "order_history_all": ORDER_HISTORY_ALL,
     "payer_order_history": PAYER_ORDER_HISTORY,
 }
+
+
+# Analytics over the analysis year.
+
+_YEAR = _period("created_at", YEAR_START, YEAR_END)
+_WEEK = f"CAST(floor(datediff('day', DATE '{YEAR_START}', CAST(created_at AS DATE)) / 7) AS INTEGER)"
+_MONTH = "CAST(date_trunc('month', created_at) AS DATE)"
+
+CLIENT_WEEKLY_VOLUME = _with(UNIFIED) + f"""
+SELECT client_id, currency, order_type, week, CAST(DATE '{YEAR_START}' + 7 * week AS DATE) AS week_start,
+       COUNT(*) AS orders,
+       CAST(COUNT(*) FILTER (WHERE is_success) AS BIGINT) AS success_orders,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE is_success), 0) AS DECIMAL(28,5)) AS success_amount,
+       CAST(COUNT(*) FILTER (WHERE banking_details_issued) AS BIGINT) AS issued_orders
+FROM (SELECT *, {_WEEK} AS week FROM u WHERE {_YEAR})
+GROUP BY client_id, currency, order_type, week"""
+
+CLIENT_CONVERSION_RATES = _with(UNIFIED) + f"""
+SELECT client_id, currency, order_type, COUNT(*) AS total_orders,
+       CAST(COUNT(*) FILTER (WHERE is_success) AS BIGINT) AS success_orders,
+       CAST(COUNT(*) FILTER (WHERE banking_details_issued) AS BIGINT) AS issued_orders,
+       CASE WHEN COUNT(*) FILTER (WHERE banking_details_issued) = 0 THEN NULL
+            ELSE CAST(COUNT(*) FILTER (WHERE is_success) AS DOUBLE)
+                 / COUNT(*) FILTER (WHERE banking_details_issued) END AS conversion_payment,
+       CAST(COUNT(*) FILTER (WHERE banking_details_issued) AS DOUBLE) / COUNT(*) AS conversion_issued
+FROM u WHERE {_YEAR}
+GROUP BY client_id, currency, order_type"""
+
+CLIENT_CURRENCY_MONTHLY_VOLUME = _with(UNIFIED) + f"""
+SELECT client_id, currency, order_type, {_MONTH} AS month, COUNT(*) AS orders,
+       CAST(COUNT(*) FILTER (WHERE is_success) AS BIGINT) AS success_orders,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE is_success), 0) AS DECIMAL(28,5)) AS success_amount,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,5)) AS amount
+FROM u GROUP BY client_id, currency, order_type, {_MONTH}"""
+
+CLIENT_STATUS_BREAKDOWN = _with(UNIFIED) + f"""
+SELECT u.client_id, u.order_type, s.system_name AS status, COUNT(*) AS orders,
+       CAST(COALESCE(SUM(u.amount), 0) AS DECIMAL(28,5)) AS amount
+FROM u LEFT JOIN (SELECT 'payin' AS order_type, id, system_name FROM invoice_status_list
+                  UNION ALL SELECT 'payout', id, system_name FROM withdraw_status_list) s
+  ON s.order_type = u.order_type AND s.id = u.status_id
+WHERE {_period('u.created_at', YEAR_START, YEAR_END)}
+GROUP BY u.client_id, u.order_type, s.system_name"""
+
+CLIENT_TICKET_RATES = _with(UNIFIED, TICKETS) + f"""
+SELECT client_id, order_type, {_MONTH} AS month, COUNT(*) AS orders,
+       CAST(COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM t_ref WHERE order_id IS NOT NULL)) AS BIGINT)
+           AS ticketed_orders,
+       CAST(COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM t_ref WHERE order_id IS NOT NULL)) AS DOUBLE)
+           / COUNT(*) AS ticket_rate
+FROM u WHERE {_YEAR}
+GROUP BY client_id, order_type, {_MONTH}"""
+
+CLIENT_APPEAL_REASON_SHARES = _with(UNIFIED, LATEST_APPEAL, ORDERS_WITH_APPEALS) + f"""
+SELECT client_id, currency, order_type, reason, COUNT(*) AS appealed_orders,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY client_id, currency, order_type) AS share
+FROM owa WHERE has_appeal AND {_YEAR}
+GROUP BY client_id, currency, order_type, reason"""
+
+ENGINE_SUCCESS_RATES = f"""
+WITH e AS (
+    SELECT engine_id, 'payin' AS order_type, status_id = 2 AS ok FROM invoice
+    WHERE engine_id IS NOT NULL AND {_YEAR}
+    UNION ALL
+    SELECT unnest(list_distinct(list_filter(engine_ids, lambda x: x IS NOT NULL))), 'payout', status_id = 4
+    FROM withdraw WHERE {_YEAR}
+)
+SELECT engine_id, order_type, COUNT(*) AS orders, CAST(COUNT(*) FILTER (WHERE ok) AS BIGINT) AS success_orders,
+       CAST(COUNT(*) FILTER (WHERE ok) AS DOUBLE) / COUNT(*) AS success_rate
+FROM e GROUP BY engine_id, order_type"""
+
+DAILY_ACTIVE_COHORT_SIZE = f"""
+WITH days AS (
+    SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '{YEAR_START}', DATE '{YEAR_END}', INTERVAL 1 DAY) t(d)
+)
+SELECT days.day, COUNT(DISTINCT i.payer_id) AS active_payers
+FROM days LEFT JOIN invoice i
+  ON i.payer_id IS NOT NULL
+ AND i.created_at < CAST(days.day AS TIMESTAMP) + INTERVAL 1 DAY
+ AND ((i.status_id = 2 AND i.created_at >= CAST(days.day AS TIMESTAMP) - INTERVAL 30 DAY)
+      OR i.created_at >= CAST(days.day AS TIMESTAMP) - INTERVAL 7 DAY)
+GROUP BY days.day"""
+
+WEEKLY_ACTIVE_PAYERS = f"""
+WITH paid AS (SELECT payer_id, created_at FROM invoice WHERE status_id = 2 AND payer_id IS NOT NULL),
+first AS (SELECT payer_id, MIN(created_at) AS first_at FROM paid GROUP BY payer_id),
+weeks AS (SELECT CAST(w AS INTEGER) AS week FROM range(0, {(YEAR_END - YEAR_START).days // 7 + 1}) t(w)),
+pw AS (SELECT DISTINCT payer_id, {_WEEK} AS week FROM paid WHERE {_YEAR})
+SELECT weeks.week, CAST(DATE '{YEAR_START}' + 7 * weeks.week AS DATE) AS week_start,
+       COUNT(pw.payer_id) AS paying_payers,
+       CAST(COUNT(pw.payer_id) FILTER (
+           WHERE CAST(floor(datediff('day', DATE '{YEAR_START}', CAST(f.first_at AS DATE)) / 7) AS INTEGER) = weeks.week)
+           AS BIGINT) AS new_payers
+FROM weeks LEFT JOIN pw ON pw.week = weeks.week LEFT JOIN first f ON f.payer_id = pw.payer_id
+GROUP BY weeks.week"""
+
+PAYER_MONTHLY_RETENTION = f"""
+WITH pm AS (SELECT DISTINCT payer_id, {_MONTH} AS month FROM invoice WHERE status_id = 2 AND payer_id IS NOT NULL),
+c AS (SELECT payer_id, MIN(month) AS cohort_month FROM pm GROUP BY payer_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, pm.month,
+       CAST(date_diff('month', c.cohort_month, pm.month) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS active_payers
+FROM pm JOIN c USING (payer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, pm.month, s.cohort_size"""
+
+PAYER_NET_FLOW = _with(UNIFIED) + f"""
+SELECT payer_id, currency,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE order_type = 'payin'), 0) AS DECIMAL(28,5)) AS payin_amount,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE order_type = 'payout'), 0) AS DECIMAL(28,5)) AS payout_amount,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE order_type = 'payin'), 0)
+            - COALESCE(SUM(amount) FILTER (WHERE order_type = 'payout'), 0) AS DECIMAL(29,5)) AS net_amount
+FROM u WHERE {_YEAR} AND is_success AND payer_id IS NOT NULL AND amount IS NOT NULL
+GROUP BY payer_id, currency"""
+
+PAYER_LIFETIME_SUMMARY = _with(UNIFIED) + """
+SELECT payer_id, currency, COUNT(*) AS orders,
+       CAST(COUNT(*) FILTER (WHERE order_type = 'payin') AS BIGINT) AS payin_orders,
+       CAST(COUNT(*) FILTER (WHERE order_type = 'payout') AS BIGINT) AS payout_orders,
+       CAST(COUNT(*) FILTER (WHERE is_success) AS BIGINT) AS success_orders,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE is_success), 0) AS DECIMAL(28,5)) AS success_amount,
+       COUNT(DISTINCT client_id) AS clients, MIN(created_at) AS first_order_at, MAX(created_at) AS last_order_at
+FROM u WHERE payer_id IS NOT NULL
+GROUP BY payer_id, currency"""
+
+PAYER_CROSS_CLIENT_ACTIVITY = _with(UNIFIED) + f"""
+SELECT payer_id, COUNT(DISTINCT client_id) AS clients, COUNT(*) AS orders,
+       list_sort(list(DISTINCT client_id)) AS client_ids
+FROM u WHERE {_YEAR} AND payer_id IS NOT NULL
+GROUP BY payer_id HAVING COUNT(DISTINCT client_id) >= 2"""
+
+PAYER_CONCENTRATION = _with(UNIFIED) + f""",
+pp AS (
+    SELECT client_id, currency, payer_id, SUM(amount) AS amt FROM u
+    WHERE {_YEAR} AND is_success AND payer_id IS NOT NULL AND amount IS NOT NULL
+    GROUP BY client_id, currency, payer_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY client_id, currency ORDER BY amt DESC, payer_id ASC) AS rn,
+           SUM(amt) OVER (PARTITION BY client_id, currency) AS total
+    FROM pp
+)
+SELECT client_id, currency, CAST(total AS DECIMAL(28,5)) AS success_amount, payer_id AS top_payer_id,
+       CAST(amt AS DECIMAL(28,5)) AS top_payer_amount,
+       CASE WHEN total = 0 THEN NULL ELSE CAST(amt AS DOUBLE) / CAST(total AS DOUBLE) END AS top_payer_share
+FROM ranked WHERE rn = 1"""
+
+FAILURE_CAUSES_BY_CLIENT_DAY = f"""
+SELECT client_id, CAST(created_at AS DATE) AS day, failed_cause, COUNT(*) AS invoices
+FROM (SELECT *, {_failure_cause_sql()} AS failed_cause FROM invoice WHERE {_YEAR})
+WHERE failed_cause IS NOT NULL
+GROUP BY client_id, CAST(created_at AS DATE), failed_cause"""
+
+ERROR_CODE_FREQUENCIES = f"""
+SELECT error_code, COUNT(*) AS invoices, COUNT(DISTINCT client_id) AS clients,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share
+FROM invoice
+WHERE {_YEAR} AND status_id IS NOT NULL AND status_id <> 2 AND error_code IS NOT NULL AND error_code <> 0
+GROUP BY error_code"""
+
+APPEAL_REASON_BY_FAILURE_CAUSE = _with(UNIFIED, LATEST_APPEAL, ORDERS_WITH_APPEALS) + f"""
+SELECT (SELECT {_failure_cause_sql('i.')} FROM invoice i WHERE i.id = owa.order_id) AS failed_cause,
+       reason, COUNT(*) AS orders
+FROM owa WHERE order_type = 'payin' AND has_appeal AND {_YEAR}
+GROUP BY ALL"""
+
+_YEAR_OUTCOMES = f"""
+youtcomes AS (
+    SELECT client_ref AS client_id,
+           CASE WHEN has_decline_reason THEN 'reject' ELSE 'success' END AS failed_flg,
+           order_ref AS order_id, created_at
+    FROM t_ref
+    WHERE status_id = 4 AND assigned_to IS NOT NULL AND assigned_to <> 0
+      AND {_YEAR} AND client_ref IS NOT NULL AND client_ref <> '0'
+)"""
+
+TICKET_OUTCOMES_BY_CLIENT_DAY = _with(TICKETS, _YEAR_OUTCOMES) + """
+SELECT client_id, CAST(created_at AS DATE) AS day, COUNT(*) AS handled_tickets,
+       CAST(COUNT(*) FILTER (WHERE failed_flg = 'reject') AS BIGINT) AS rejected_tickets,
+       COUNT(DISTINCT order_id) AS distinct_orders
+FROM youtcomes GROUP BY client_id, CAST(created_at AS DATE)"""
+
+OPERATOR_TICKET_LOAD = _with(TICKETS) + f"""
+SELECT assigned_to, {_MONTH} AS month, COUNT(DISTINCT id) AS tickets,
+       COUNT(DISTINCT id) FILTER (WHERE status_id = 4) AS handled,
+       COUNT(DISTINCT id) FILTER (WHERE status_id = 4 AND has_decline_reason) AS rejected
+FROM t_ref WHERE {_YEAR} AND assigned_to IS NOT NULL AND assigned_to <> 0
+GROUP BY assigned_to, {_MONTH}"""
+
+APPEAL_RESOLUTION_LATENCY = _with(LATEST_APPEAL) + f"""
+SELECT r.display_name AS reason, COUNT(*) AS appeals,
+       CAST(COUNT(a.updated_at) AS BIGINT) AS resolved,
+       AVG(date_diff('microsecond', a.created_at, a.updated_at) / 3600000000.0) AS avg_hours,
+       MAX(date_diff('microsecond', a.created_at, a.updated_at) / 3600000000.0) AS max_hours
+FROM a_latest a LEFT JOIN appeal_decline_reason_list r ON r.id = a.decline_reason_id
+WHERE {_period('a.created_at', YEAR_START, YEAR_END)}
+GROUP BY r.display_name"""
+
+TICKET_RESPONSE_LATENCY = _with(UNIFIED, TICKETS) + f""",
+ft AS (SELECT order_id, MIN(created_at) AS first_ticket FROM t_ref
+       WHERE order_id IS NOT NULL AND created_at IS NOT NULL GROUP BY order_id)
+SELECT u.client_id, u.order_type, COUNT(*) AS ticketed_orders,
+       AVG(date_diff('microsecond', u.created_at, ft.first_ticket) / 3600000000.0) AS avg_hours,
+       MAX(date_diff('microsecond', u.created_at, ft.first_ticket) / 3600000000.0) AS max_hours
+FROM u JOIN ft ON ft.order_id = u.order_id
+WHERE {_period('u.created_at', YEAR_START, YEAR_END)}
+GROUP BY u.client_id, u.order_type"""
+
+CLIENT_VOLUME_ANOMALIES = _with(UNIFIED) + f""",
+daily AS (
+    SELECT client_id, currency, CAST(created_at AS DATE) AS day, SUM(amount) AS amt
+    FROM u WHERE {_YEAR} AND is_success GROUP BY ALL
+),
+pairs AS (SELECT DISTINCT client_id, currency FROM daily),
+series AS (
+    SELECT p.client_id, p.currency, CAST(d.d AS DATE) AS day, COALESCE(CAST(x.amt AS DOUBLE), 0.0) AS amount
+    FROM pairs p
+    CROSS JOIN generate_series(DATE '{YEAR_START}', DATE '{YEAR_END}', INTERVAL 1 DAY) d(d)
+    LEFT JOIN daily x ON x.client_id = p.client_id AND x.currency = p.currency AND x.day = CAST(d.d AS DATE)
+),
+scored AS (
+    SELECT *, AVG(amount) OVER w AS baseline_mean, STDDEV_POP(amount) OVER w AS baseline_sd
+    FROM series
+    WINDOW w AS (PARTITION BY client_id, currency ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT client_id, currency, day, amount, baseline_mean, baseline_sd FROM scored
+WHERE day >= DATE '{YEAR_START}' + 28 AND baseline_sd > 0 AND amount > baseline_mean + 3 * baseline_sd"""
+
+# Data quality.
+
+DUPLICATE_TICKET_ROWS = """
+SELECT id, ticket_info, status_id, assigned_to, created_at, COUNT(*) AS copies
+FROM ticket GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+INVALID_TICKET_INFO_ROWS = f"""
+WITH t AS (SELECT DISTINCT id, ticket_info FROM ticket),
+c AS (
+    SELECT id, ticket_info,
+           CASE WHEN ticket_info IS NULL OR NOT json_valid(ticket_info) THEN 'not_json'
+                WHEN json_type(ticket_info, '$.orderID') IS NULL THEN 'missing'
+                WHEN json_type(ticket_info, '$.orderID') = 'NULL' THEN 'null'
+                WHEN {_INT_TEXT.format(x="json_extract_string(ticket_info, '$.orderID')")} = 0 THEN 'zero'
+                WHEN {_INT_TEXT.format(x="json_extract_string(ticket_info, '$.orderID')")} IS NULL THEN 'not_integer'
+           END AS problem
+    FROM t
+)
+SELECT * FROM c WHERE problem IS NOT NULL"""
+
+ORPHAN_ORDER_REFERENCES = _with(TICKETS) + """
+SELECT DISTINCT source, record_id, order_id FROM (
+    SELECT 'appeal' AS source, id AS record_id, order_id FROM appeal
+    UNION ALL
+    SELECT 'ticket', id, order_id FROM t_ref WHERE order_id IS NOT NULL
+) r
+WHERE order_id NOT IN (SELECT id FROM invoice WHERE id IS NOT NULL)
+  AND order_id NOT IN (SELECT id FROM withdraw WHERE id IS NOT NULL)"""
+
+ORDER_ID_COLLISIONS = _with(TICKETS) + """
+SELECT i.id AS order_id, i.created_at AS invoice_created_at, w.created_at AS withdraw_created_at,
+       (SELECT COUNT(*) FROM t_ref t WHERE t.order_id = i.id) AS ticket_rows,
+       (SELECT COUNT(*) FROM appeal a WHERE a.order_id = i.id) AS appeals
+FROM invoice i JOIN withdraw w ON w.id = i.id"""
+
+_WHITE = "[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+CLIENT_NAME_COLLISIONS = f"""
+WITH k AS (
+    SELECT id, name, lower(regexp_replace(name, '^{_WHITE}+|{_WHITE}+$', '', 'g')) AS name_key
+    FROM client WHERE name IS NOT NULL
+),
+exact AS (SELECT name_key, name, COUNT(DISTINCT id) AS ids FROM k GROUP BY name_key, name)
+SELECT k.name_key, list_sort(list(DISTINCT k.id)) AS client_ids,
+       list_sort(list(DISTINCT k.name)) AS names,
+       (SELECT MAX(ids) >= 2 FROM exact e WHERE e.name_key = k.name_key) AS exact_collision
+FROM k GROUP BY k.name_key HAVING COUNT(DISTINCT k.id) >= 2"""
+
+# Ingest: the accepted rows.
+
+INVOICE_INGEST = """
+SELECT * FROM invoice
+WHERE id IS NOT NULL AND created_at IS NOT NULL
+  AND id NOT IN (SELECT id FROM invoice WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)"""
+
+WITHDRAW_INGEST = """
+SELECT *, CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$.payerInfo.userID') END AS payer_id,
+       COALESCE(json_valid(extra) AND ltrim(extra) LIKE '{%', FALSE) AS extra_valid
+FROM withdraw
+WHERE id IS NOT NULL AND created_at IS NOT NULL
+  AND id NOT IN (SELECT id FROM withdraw WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)"""
+
+TICKET_INGEST = _with(TICKETS) + """
+SELECT id, ticket_info, status_id, assigned_to, created_at, order_id, client_ref, has_decline_reason FROM t_ref"""
+
+APPEAL_INGEST = """
+SELECT * FROM appeal
+WHERE id IS NOT NULL AND order_id IS NOT NULL AND created_at IS NOT NULL
+  AND id NOT IN (SELECT id FROM appeal WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)"""
+
+BY_REPORT.update(
+    {
+        "client_weekly_volume": CLIENT_WEEKLY_VOLUME,
+        "client_conversion_rates": CLIENT_CONVERSION_RATES,
+        "client_currency_monthly_volume": CLIENT_CURRENCY_MONTHLY_VOLUME,
+        "client_status_breakdown": CLIENT_STATUS_BREAKDOWN,
+        "client_ticket_rates": CLIENT_TICKET_RATES,
+        "client_appeal_reason_shares": CLIENT_APPEAL_REASON_SHARES,
+        "engine_success_rates": ENGINE_SUCCESS_RATES,
+        "daily_active_cohort_size": DAILY_ACTIVE_COHORT_SIZE,
+        "weekly_active_payers": WEEKLY_ACTIVE_PAYERS,
+        "payer_monthly_retention": PAYER_MONTHLY_RETENTION,
+        "payer_net_flow": PAYER_NET_FLOW,
+        "payer_lifetime_summary": PAYER_LIFETIME_SUMMARY,
+        "payer_cross_client_activity": PAYER_CROSS_CLIENT_ACTIVITY,
+        "payer_concentration": PAYER_CONCENTRATION,
+        "failure_causes_by_client_day": FAILURE_CAUSES_BY_CLIENT_DAY,
+        "error_code_frequencies": ERROR_CODE_FREQUENCIES,
+        "appeal_reason_by_failure_cause": APPEAL_REASON_BY_FAILURE_CAUSE,
+        "ticket_outcomes_by_client_day": TICKET_OUTCOMES_BY_CLIENT_DAY,
+        "operator_ticket_load": OPERATOR_TICKET_LOAD,
+        "appeal_resolution_latency": APPEAL_RESOLUTION_LATENCY,
+        "ticket_response_latency": TICKET_RESPONSE_LATENCY,
+        "client_volume_anomalies": CLIENT_VOLUME_ANOMALIES,
+        "duplicate_ticket_rows": DUPLICATE_TICKET_ROWS,
+        "invalid_ticket_info_rows": INVALID_TICKET_INFO_ROWS,
+        "orphan_order_references": ORPHAN_ORDER_REFERENCES,
+        "order_id_collisions": ORDER_ID_COLLISIONS,
+        "client_name_collisions": CLIENT_NAME_COLLISIONS,
+        "invoice_ingest": INVOICE_INGEST,
+        "withdraw_ingest": WITHDRAW_INGEST,
+        "ticket_ingest": TICKET_INGEST,
+        "appeal_ingest": APPEAL_INGEST,
+    }
+)

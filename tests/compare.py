@@ -26,7 +26,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, dt.datetime):

@@ -6,6 +6,7 @@ from compare import assert_same, duck
 from paylens.plans import reference_sql, runs
 
 REPORTS = sorted(reference_sql.BY_REPORT)
+WRITING = {"invoice_ingest", "withdraw_ingest", "ticket_ingest", "appeal_ingest"}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
