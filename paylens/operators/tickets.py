@@ -49,38 +49,48 @@ def ticket_order_ids(ticket: DataFrame) -> DataFrame:
     return parsed_tickets(ticket.select("ticket_info")).where(F.col("order_id").isNotNull()).select("order_id").distinct()
 
 
-def latest_ticket_per_order(ticket: DataFrame, start=None, end=None) -> DataFrame:
-    """Newest ticket of each order over all history, kept if it falls in the period.
-
-    For each usable order id the ticket with the latest ``created_at`` is
-    chosen before any date filter; a NULL time counts as latest and on equal
-    times a declined ticket wins. With ``start`` and ``end`` the order is kept
-    only when the chosen ticket was created within those whole days (a NULL
-    time never is). Returns ``order_id, has_decline_reason, created_at``.
-
-    The choice is a single ``max`` over a packed BIGINT (time in microseconds,
-    then the decline flag), so it runs as a hash aggregate that combines
-    map-side: an order with very many tickets does not load one task.
+def latest_ticket_keys(ticket: DataFrame) -> DataFrame:
+    """Per usable order id, ``latest_key``: its latest ticket packed into one BIGINT.
+
+    The key orders tickets by ``created_at`` (a NULL time above every time)
+    and then by the decline flag, so ``max`` picks the latest ticket and,
+    on equal times, a declined one. As a plain ``max`` it runs as a hash
+    aggregate that combines map-side, and it can be maintained by a
+    streaming aggregation.
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("created_at"))
     declined = F.col("has_decline_reason").cast("long")
-    packed = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED) + declined).otherwise(
-        micros * 2 + declined
-    )
-    chosen = (
+    packed = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED) + declined).otherwise(micros * 2 + declined)
+    return (
         parsed_tickets(ticket.select("ticket_info", "created_at"))
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max(packed).alias("_key"))
+        .agg(F.max(packed).alias("latest_key"))
     )
-    key = F.col("_key")
-    latest = chosen.select(
+
+
+def decode_latest_ticket(keys: DataFrame) -> DataFrame:
+    """``order_id, has_decline_reason, created_at`` from :func:`latest_ticket_keys` rows."""
+    key = F.col("latest_key")
+    return keys.select(
         "order_id",
         (key.bitwiseAND(F.lit(1)) == 1).alias("has_decline_reason"),
         F.when(key < _UNTIMED, F.timestamp_add("MICROSECOND", F.shiftright(key, 1), F.lit(_EPOCH))).alias(
             "created_at"
         ),
     )
+
+
+def latest_ticket_per_order(ticket: DataFrame, start=None, end=None) -> DataFrame:
+    """Newest ticket of each order over all history, kept if it falls in the period.
+
+    For each usable order id the ticket with the latest ``created_at`` is
+    chosen before any date filter; a NULL time counts as latest and on equal
+    times a declined ticket wins. With ``start`` and ``end`` the order is kept
+    only when the chosen ticket was created within those whole days (a NULL
+    time never is). Returns ``order_id, has_decline_reason, created_at``.
+    """
+    latest = decode_latest_ticket(latest_ticket_keys(ticket))
     if start is None and end is None:
         return latest
     s, e = dates.check_period(start, end, allow_reversed=True)

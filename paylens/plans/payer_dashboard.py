@@ -43,6 +43,17 @@ METRIC_COLUMNS = (
 )
 
 
+def active_payer_rows(invoice: DataFrame, as_of, success_days: int = 30, recent_days: int = 7) -> DataFrame:
+    """``payer_id`` of every pay-in that makes its payer active at ``as_of``."""
+    day = dates.to_date(as_of, "as_of")
+    success_since = day - dt.timedelta(days=success_days)
+    recent_since = day - dt.timedelta(days=recent_days)
+    recent = ((F.col("status_id") == SUCCESS_STATUS) & dates.since("created_at", success_since)) | dates.since(
+        "created_at", recent_since
+    )
+    return invoice.where(recent).select(F.col("payer_id").cast("string").alias("payer_id"))
+
+
 def active_payers(
     invoice: DataFrame,
     as_of,
@@ -54,15 +65,10 @@ def active_payers(
 
     Cut-offs are midnights and there is no upper bound. ``payer_id`` is the
     decimal text of the pay-in's payer; qualifying pay-ins without a payer
-    give one NULL row. Only pay-ins are read.
+    give one NULL row. Only pay-ins are read. With ``min_orders`` above 1 a
+    payer needs that many qualifying pay-ins.
     """
-    day = dates.to_date(as_of, "as_of")
-    success_since = day - dt.timedelta(days=success_days)
-    recent_since = day - dt.timedelta(days=recent_days)
-    recent = ((F.col("status_id") == SUCCESS_STATUS) & dates.since("created_at", success_since)) | dates.since(
-        "created_at", recent_since
-    )
-    payers = invoice.where(recent).select(F.col("payer_id").cast("string").alias("payer_id"))
+    payers = active_payer_rows(invoice, as_of, success_days, recent_days)
     if min_orders <= 1:
         return payers.distinct()
     return payers.groupBy("payer_id").count().where(F.col("count") >= min_orders).select("payer_id")

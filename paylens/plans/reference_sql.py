@@ -695,3 +695,55 @@ BY_REPORT.update(
         "appeal_ingest": APPEAL_INGEST,
     }
 )
+
+# Continuously maintained tables: their contents once all input is consumed.
+
+STREAM_ACTIVE_PAYERS = ACTIVE_PAYERS
+
+STREAM_CLIENT_DAILY_ORDERS = """
+WITH o AS (
+    SELECT client_id, currency_id, 'payin' AS order_type, created_at, amount, status_id = 2 AS ok FROM invoice
+    UNION ALL
+    SELECT client_id, currency_id, 'payout', created_at, amount, status_id = 4 FROM withdraw
+)
+SELECT client_id, currency_id, order_type, CAST(created_at AS DATE) AS day, COUNT(*) AS orders,
+       CAST(COUNT(*) FILTER (WHERE ok) AS BIGINT) AS success_orders,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,5)) AS amount,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE ok), 0) AS DECIMAL(28,5)) AS success_amount
+FROM o GROUP BY client_id, currency_id, order_type, CAST(created_at AS DATE)"""
+
+STREAM_LATEST_TICKET_UPSERT = _with(TICKETS, LATEST_TICKET) + "\nSELECT * FROM t_latest"
+
+STREAM_TICKET_OUTCOME_COUNTS = _with(TICKETS) + """
+SELECT client_ref AS client_id, CASE WHEN has_decline_reason THEN 'reject' ELSE 'success' END AS failed_flg,
+       COUNT(*) AS tickets
+FROM t_ref
+WHERE status_id = 4 AND assigned_to IS NOT NULL AND assigned_to <> 0 AND client_ref IS NOT NULL AND client_ref <> '0'
+GROUP BY ALL"""
+
+STREAM_FAILURE_CAUSE_COUNTS = f"""
+SELECT CAST(created_at AS DATE) AS day, failed_cause, COUNT(*) AS invoices
+FROM (SELECT created_at, {_failure_cause_sql()} AS failed_cause FROM invoice)
+WHERE failed_cause IS NOT NULL GROUP BY ALL"""
+
+STREAM_PAYER_ORDER_TOTALS = """
+WITH o AS (
+    SELECT CAST(payer_id AS VARCHAR) AS payer_id, created_at, status_id = 2 AS ok FROM invoice
+    UNION ALL
+    SELECT CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$.payerInfo.userID') END,
+           created_at, status_id = 4 FROM withdraw
+)
+SELECT payer_id, COUNT(*) AS orders, CAST(COUNT(*) FILTER (WHERE ok) AS BIGINT) AS success_orders,
+       MAX(created_at) AS last_order_at
+FROM o WHERE payer_id IS NOT NULL GROUP BY payer_id"""
+
+BY_REPORT.update(
+    {
+        "stream_active_payers": STREAM_ACTIVE_PAYERS,
+        "stream_client_daily_orders": STREAM_CLIENT_DAILY_ORDERS,
+        "stream_latest_ticket_upsert": STREAM_LATEST_TICKET_UPSERT,
+        "stream_ticket_outcome_counts": STREAM_TICKET_OUTCOME_COUNTS,
+        "stream_failure_cause_counts": STREAM_FAILURE_CAUSE_COUNTS,
+        "stream_payer_order_totals": STREAM_PAYER_ORDER_TOTALS,
+    }
+)

@@ -24,6 +24,8 @@ from paylens.plans.calendar import (
     YEAR_START,
 )
 from paylens.sources.snapshots import SnapshotTable
+from paylens.streaming import queries as streaming
+from paylens.streaming.changelog import ChangeLogTable
 from paylens.sources.tables import Tables
 from paylens.sources.workspace import job_folder
 
@@ -325,3 +327,48 @@ def ticket_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def appeal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.appeal_ingest(spark, _raw(spark, folder, "appeal"), job_folder(spark, "ingest", folder))
+
+
+# Continuously maintained tables, driven over the source files available now
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return streaming.table_stream(spark, folder, name, pattern=f"{name}.parquet")
+
+
+def _maintain(spark: SparkSession, folder: str, job: str, result: DataFrame, keys, mode: str = "update") -> DataFrame:
+    base = job_folder(spark, job, folder)
+    table = ChangeLogTable(spark, f"{base}/table", keys)
+    streaming.run_to_table(result, table, f"{base}/checkpoint", mode)
+    return streaming.read_table(table, result)
+
+
+def stream_active_payers(spark: SparkSession, folder: str) -> DataFrame:
+    result = streaming.active_payer_stream(_stream(spark, folder, "invoice"), AS_OF)
+    return _maintain(spark, folder, "stream_active_payers", result, ["payer_id"], "append")
+
+
+def stream_client_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    result = streaming.client_daily_orders(_stream(spark, folder, "invoice"), _stream(spark, folder, "withdraw"))
+    return _maintain(spark, folder, "stream_client_daily_orders", result, ["client_id", "currency_id", "order_type", "day"])
+
+
+def stream_latest_ticket_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    result = tickets.latest_ticket_keys(_stream(spark, folder, "ticket"))
+    keys = _maintain(spark, folder, "stream_latest_ticket", result, ["order_id"])
+    return tickets.decode_latest_ticket(keys)
+
+
+def stream_ticket_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    result = streaming.ticket_outcome_counts(_stream(spark, folder, "ticket"))
+    return _maintain(spark, folder, "stream_ticket_outcome_counts", result, ["client_id", "failed_flg"])
+
+
+def stream_failure_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    result = streaming.failure_cause_counts(_stream(spark, folder, "invoice"))
+    return _maintain(spark, folder, "stream_failure_cause_counts", result, ["day", "failed_cause"])
+
+
+def stream_payer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    result = streaming.payer_order_totals(_stream(spark, folder, "invoice"), _stream(spark, folder, "withdraw"))
+    return _maintain(spark, folder, "stream_payer_order_totals", result, ["payer_id"])
