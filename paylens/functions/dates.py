@@ -103,7 +103,7 @@ def repair_date(text: Column | str) -> Column:
 
     def parse(y: Column, m: Column, d: Column) -> Column:
         text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-        return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(text, "yyyy-MM-dd")
 
     exact = parse(year, month, day)
     first = parse(year, month, F.lit("1"))

@@ -9,7 +9,17 @@ from collections import Counter
 
 import duckdb
 
-from conftest import TABLES
+TABLES = (
+    "invoice",
+    "withdraw",
+    "ticket",
+    "appeal",
+    "client",
+    "currency_list",
+    "invoice_status_list",
+    "withdraw_status_list",
+    "appeal_decline_reason_list",
+)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

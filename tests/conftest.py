@@ -7,19 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = (
-    "invoice",
-    "withdraw",
-    "ticket",
-    "appeal",
-    "client",
-    "currency_list",
-    "invoice_status_list",
-    "withdraw_status_list",
-    "appeal_decline_reason_list",
-)
-
-
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
