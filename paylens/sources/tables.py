@@ -91,10 +91,15 @@ class Tables:
     report touches are ever read.
     """
 
-    def __init__(self, loaders: Mapping[str, object]):
+    # Size checks of lookup tables read from a folder, shared by every bundle
+    # over the same folder in one application: lookup tables are fixed lists.
+    _folder_checks: dict[tuple[str, str, str], bool] = {}
+
+    def __init__(self, loaders: Mapping[str, object], identity: tuple[str, str] | None = None):
         self._loaders = dict(loaders)
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._identity = identity
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -105,7 +110,8 @@ class Tables:
                 spark, f"{folder}/{name}.parquet", schemas.SOURCE_SCHEMAS[name], name
             )
 
-        return cls({name: loader(name) for name in schemas.SOURCE_SCHEMAS})
+        identity = (spark.sparkContext.applicationId, folder)
+        return cls({name: loader(name) for name in schemas.SOURCE_SCHEMAS}, identity)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Tables:
@@ -133,8 +139,14 @@ class Tables:
     def is_small(self, name: str) -> bool:
         """True when the table has at most ``BROADCAST_MAX_ROWS`` rows (checked once)."""
         if name not in self._small:
-            df = self.table(name)
-            self._small[name] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+            shared = None if self._identity is None else (*self._identity, name)
+            if shared is not None and shared in Tables._folder_checks:
+                self._small[name] = Tables._folder_checks[shared]
+            else:
+                df = self.table(name)
+                self._small[name] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+                if shared is not None:
+                    Tables._folder_checks[shared] = self._small[name]
         return self._small[name]
 
     def lookup(self, name: str) -> DataFrame:
