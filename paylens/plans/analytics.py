@@ -422,10 +422,24 @@ def client_volume_anomalies(tables: Tables, start, end, baseline_days: int = 28,
 
 
 def approx_distinct_payers_by_client_day(tables: Tables, start, end, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct payers per client and day (HyperLogLog++, ``relative_sd`` error)."""
+    """Estimated distinct payers per client and day.
+
+    Three HyperLogLog++ sketches (``relative_sd`` error each) are kept per
+    group over the payer id salted three ways, which acts as three
+    independent hash functions; the largest estimate is reported. For small
+    groups a sketch can only undercount, when two payers share a register,
+    and all three sketches doing so at once is very unlikely; for large
+    groups the maximum stays within the sketches' error.
+    """
     orders = unified_orders(tables).where(dates.in_period("created_at", start, end) & F.col("payer_id").isNotNull())
+    payer = F.col("payer_id")
+    sketches = [
+        F.approx_count_distinct(payer, relative_sd),
+        F.approx_count_distinct(F.concat(payer, F.lit("\u0001a")), relative_sd),
+        F.approx_count_distinct(F.concat(F.lit("b\u0001"), payer), relative_sd),
+    ]
     return orders.groupBy("client_id", dates.day_of("created_at").alias("day")).agg(
-        F.approx_count_distinct("payer_id", relative_sd).alias("approx_payers")
+        F.greatest(*sketches).alias("approx_payers")
     )
 
 

@@ -1,8 +1,9 @@
 """CSV export and reload that keep every value.
 
-The writer quotes text that needs it, keeps leading and trailing blanks and
-writes NULL as an empty field but empty text as ``""``; the reader takes the
-declared schema, reads quoted line breaks and maps the two back apart.
+The writer quotes text that needs it, keeps leading and trailing blanks,
+writes NULL as ``\\N`` and empty text as ``""``; the reader takes the declared
+schema, reads quoted line breaks and maps both back. (A text that is
+exactly ``\\N`` reads back as NULL.)
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_TEXT = "\\N"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -27,7 +30,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", NULL_TEXT)
         .option("emptyValue", '""')
         .option("quoteAll", "false")
         .csv(path)
@@ -43,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", NULL_TEXT)
         .option("emptyValue", "")
         .csv(path)
     )
