@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylens import schemas
 from paylens.functions import dates
@@ -151,7 +152,7 @@ def invoice_daily_extract(
     """
     first, last = dates.check_period(start, end)
     rows = source.where(dates.in_period("created_at", first, last)).withColumn("day", dates.day_of("created_at"))
-    schema = schemas.INVOICE.add("day", "date")
+    schema = T.StructType([*schemas.INVOICE.fields, T.StructField("day", T.DateType())])
     table = DayPartitionedTable(spark, path, "day", schema)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     table.write_days(rows, days, f"invoice_extract_{first}_{last}", stop_after)

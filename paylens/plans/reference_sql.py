@@ -747,3 +747,20 @@ BY_REPORT.update(
         "stream_payer_order_totals": STREAM_PAYER_ORDER_TOTALS,
     }
 )
+
+# Writing jobs: the rows they return.
+
+INVOICE_DAILY_EXTRACT = f"""
+SELECT *, CAST(created_at AS DATE) AS day FROM invoice WHERE {_YEAR}"""
+
+BY_REPORT.update(
+    {
+        "invoice_daily_extract": INVOICE_DAILY_EXTRACT,
+        "client_daily_report_restartable": CLIENT_DAILY_REPORT,
+        "client_daily_report_csv_export": CLIENT_DAILY_REPORT,
+        "merchant_research_run": CLIENT_PERIOD_SUMMARY,
+        "payer_metrics_incremental_upsert": PAYER_METRICS,
+        "payer_dashboard_refresh": PAYER_METRICS,
+        "active_payers_refresh": ACTIVE_PAYERS,
+    }
+)

@@ -81,12 +81,14 @@ class SnapshotTable:
 class DayPartitionedTable:
     """A table partitioned by a day column whose days are committed one by one.
 
-    :meth:`write_days` first stages the rows of a run, then copies them into
-    the table one day at a time, replacing only that day's partition, and
-    records each finished day. A run that stops part-way resumes with the
-    days not yet recorded; a run that completed is followed by a fresh one.
-    Each run is identified by ``run_key`` (for example the job name and its
-    parameters).
+    :meth:`write_days` first writes the rows of a run to a staging folder,
+    partitioned by day, in one Spark job. It then commits the days one at a
+    time by moving each staged day folder into the table; the folder it
+    replaces is moved aside under ``_replaced`` (never deleted). A marker
+    records each committed day, so a run that stops part-way resumes with
+    the days not yet committed, and a run that completed is followed by a
+    fresh one. Each run is identified by ``run_key`` (for example the job
+    name and its parameters).
 
     A day with no rows in a run leaves that day's partition as it was.
     """
@@ -116,7 +118,7 @@ class DayPartitionedTable:
         return f"{self.path}/_progress/{run_key}"
 
     def write_days(self, df: DataFrame, days: Iterable[dt.date], run_key: str, stop_after: int | None = None) -> list[dt.date]:
-        """Commit the rows of ``df`` for each day in ``days``; returns the days written now.
+        """Commit the rows of ``df`` for each day in ``days``; returns the days committed now.
 
         ``stop_after`` stops the run after that many days, as an interrupted
         run would.
@@ -128,34 +130,31 @@ class DayPartitionedTable:
             sequence, generation = runs[-1]
         else:
             sequence, generation = _new_generation(runs)
-        staging = f"{self.path}/_staging/{run_key}/{generation}"
-        if not storage.exists(self.spark, f"{progress}/staged/{generation}"):
-            attempt = f"{staging}/a={uuid.uuid4().hex[:8]}"
+            storage.write_marker(self.spark, f"{progress}/runs/{sequence:08d}-{generation}")
+        staged_marker = f"{progress}/staged/{generation}"
+        if not storage.exists(self.spark, staged_marker):
+            attempt = f"{self.path}/_staging/{run_key}/{generation}/a={uuid.uuid4().hex[:8]}"
             df.write.partitionBy(self.day_column).parquet(attempt)
-            storage.write_marker(self.spark, f"{progress}/staged/{generation}", attempt)
-            if not runs or runs[-1][1] != generation:
-                storage.write_marker(self.spark, f"{progress}/runs/{sequence:08d}-{generation}")
-        attempt = storage.read_marker(self.spark, f"{progress}/staged/{generation}")
+            staged_days = [n.partition("=")[2] for n in storage.list_names(self.spark, attempt) if "=" in n]
+            storage.write_marker(self.spark, staged_marker, "\n".join([attempt, *staged_days]))
+        attempt, *staged_days = storage.read_marker(self.spark, staged_marker).split("\n")
+        staged = set(staged_days)
         done_folder = f"{progress}/days/{generation}"
         done = set(storage.list_names(self.spark, done_folder))
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        staged = reader.parquet(attempt)
         written = []
         for day in sorted(set(days)):
-            if day.isoformat() in done:
+            name = day.isoformat()
+            if name in done:
                 continue
             if stop_after is not None and len(written) >= stop_after:
                 return written
-            rows = staged.where(F.col(self.day_column) == F.lit(day))
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.day_column)
-                .parquet(self.path)
-            )
-            storage.write_marker(self.spark, f"{done_folder}/{day.isoformat()}")
+            part = f"{self.day_column}={name}"
+            source, target = f"{attempt}/{part}", f"{self.path}/{part}"
+            if name in staged and storage.exists(self.spark, source):
+                if storage.exists(self.spark, target):
+                    storage.move(self.spark, target, f"{self.path}/_replaced/{run_key}/{generation}/{part}")
+                storage.move(self.spark, source, target)
+            storage.write_marker(self.spark, f"{done_folder}/{name}")
             written.append(day)
         storage.write_marker(self.spark, f"{progress}/finished/{sequence:08d}-{generation}")
         return written

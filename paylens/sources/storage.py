@@ -47,3 +47,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target`` (a directory rename on the same file system)."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
