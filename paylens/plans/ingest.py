@@ -17,6 +17,7 @@ from paylens.functions import json
 from paylens.operators.tickets import parsed_tickets
 from paylens.sources.snapshots import SnapshotTable
 from paylens.sources.tables import conform
+from paylens.sources.workspace import checkpoint_dir
 
 
 def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> DataFrame:
@@ -41,6 +42,7 @@ def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> Data
 
 
 def _split_and_write(flagged: DataFrame, columns: list[str], target: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
+    checkpoint_dir(flagged.sparkSession)
     checked = flagged.checkpoint()
     quarantine.replace(checked.where(F.col("reason").isNotNull()))
     target.replace(checked.where(F.col("reason").isNull()).select(*columns))
@@ -97,6 +99,7 @@ def ticket_ingest(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
     parsed = parsed_tickets(typed)
     enriched = parsed.select(*typed.columns, "order_id", "client_ref", "has_decline_reason", "info_valid")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(~F.col("info_valid"), F.lit("unreadable_ticket_info"))
+    checkpoint_dir(spark)
     checked = enriched.withColumn("reason", reason).checkpoint()
     columns = [*typed.columns, "order_id", "client_ref", "has_decline_reason"]
     SnapshotTable(spark, f"{folder}/ticket_quarantine").replace(

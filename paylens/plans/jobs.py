@@ -22,6 +22,7 @@ from paylens.plans.payer_dashboard import METRIC_COLUMNS, PAYER_KEY, active_paye
 from paylens.sources.files import read_csv, same_rows, write_csv
 from paylens.sources.snapshots import DayPartitionedTable, SnapshotTable
 from paylens.sources.tables import Tables
+from paylens.sources.workspace import checkpoint_dir
 
 
 class ExportMismatchError(RuntimeError):
@@ -114,7 +115,9 @@ def client_daily_report_csv_export(tables: Tables, start, end, path: str, payout
     Raises :class:`ExportMismatchError` when the rows read back differ.
     Returns the rows read back.
     """
-    report = client_daily_report(tables, start, end, payout_success_status).checkpoint()
+    report = client_daily_report(tables, start, end, payout_success_status)
+    checkpoint_dir(report.sparkSession)
+    report = report.checkpoint()
     write_csv(report, path)
     spark = report.sparkSession
     reloaded = read_csv(spark, path, schemas.CLIENT_DAILY_REPORT)
