@@ -9,6 +9,7 @@ the session's shared checkpoint folder (:mod:`paylens.sources.workspace`).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -140,8 +141,6 @@ def client_period_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_daily_report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    import uuid
-
     path = job_folder(spark, "client_daily_report_csv", folder) + f"/export-{uuid.uuid4().hex}"
     return jobs.client_daily_report_csv_export(_tables(spark, folder), RESEARCH_START, RESEARCH_END, path)
 

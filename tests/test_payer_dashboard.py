@@ -8,6 +8,9 @@ from paylens.plans.payer_dashboard import active_payers, payer_metrics
 from paylens.sources.tables import Tables
 
 
+# Every order, ticket and merchant below is made up for the test.
+
+
 def _tables(spark, invoices, withdraws=(), tickets=()):
     frames = {
         "invoice": spark.createDataFrame(list(invoices), schemas.INVOICE),

@@ -27,6 +27,7 @@ def _report_row(name, day, amount):
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     day = dt.date(2025, 6, 1)
+    # Merchant names made up for the test, each awkward for CSV in its own way.
     names = ['Shop, "Best"', "line\nbreak", "  padded  ", "", None, "ООО «Вектор»", "emoji 🚀", "x" * 5000]
     rows = [_report_row(n, day, Decimal("1.50000")) for n in names]
     rows.append(_report_row("no amount", day, None))
