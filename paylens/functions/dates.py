@@ -38,8 +38,12 @@ def check_period(start: DateLike, end: DateLike, allow_reversed: bool = False) -
 
 
 def midnight(day: dt.date) -> Column:
-    """Zone-less timestamp literal for 00:00 of ``day``."""
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    """Zone-less timestamp literal for 00:00 of ``day``.
+
+    Built from a date, so it does not depend on the session or Python time
+    zone (a Python ``datetime`` literal would become a zoned timestamp).
+    """
+    return F.lit(dt.date(day.year, day.month, day.day)).cast("timestamp_ntz")
 
 
 def in_period(ts: Column | str, start: DateLike, end: DateLike) -> Column:
@@ -82,9 +86,43 @@ def week_start(week: Column | str, start: DateLike) -> Column:
     return F.date_add(F.lit(s), week * 7)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, as BIGINT.
+
+    Computed from the calendar fields, so no time zone (and no daylight
+    saving gap) is involved.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.date_part(F.lit("SECOND"), ts) * 1_000_000
+    return (
+        F.unix_date(ts.cast("date")).cast("long") * _MICROS_PER_DAY
+        + F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + seconds.cast("long")
+    )
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    day = F.date_from_unix_date(F.floor(micros / _MICROS_PER_DAY).cast("int"))
+    within = micros - F.floor(micros / _MICROS_PER_DAY).cast("long") * _MICROS_PER_DAY
+    seconds = (within % 60_000_000).cast("decimal(16,6)") / 1_000_000
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        (within / 3_600_000_000).cast("int"),
+        ((within % 3_600_000_000) / 60_000_000).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
+
+
 def hours_between(earlier: Column, later: Column) -> Column:
     """``later - earlier`` in hours, as a double; negative when reversed."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3_600_000_000.0)
+    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(3_600_000_000.0)
 
 
 def repair_date(text: Column | str) -> Column:

@@ -36,7 +36,7 @@ def integer_text(text: Column) -> Column:
     The result does not depend on the session's ANSI setting.
     """
     digits = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def payer_from_extra(extra: Column | str) -> Column:
@@ -50,8 +50,7 @@ def ticket_order_id(parsed_info: Column) -> Column:
     ``orderID`` is read as text (a number as its digits) and then as a 64-bit
     integer; a missing key, JSON ``null``, a non-integer and 0 give NULL.
     """
-    value = integer_text(text_field(parsed_info, "$.orderID"))
-    return F.when(value != 0, value)
+    return F.nullif(integer_text(text_field(parsed_info, "$.orderID")), F.lit(0))
 
 
 def ticket_declined(parsed_info: Column) -> Column:

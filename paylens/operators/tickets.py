@@ -8,7 +8,6 @@ non-integer and 0 leave the ticket without an order.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ HANDLED_STATUS = 4
 REJECT = "reject"
 SUCCESS = "success"
 
-_EPOCH = dt.datetime(1970, 1, 1)
 # Tickets without a time rank above every timed ticket: their packed key
 # starts here, above twice the microseconds of any representable timestamp.
 _UNTIMED = 1 << 62
@@ -46,7 +44,8 @@ def parsed_tickets(ticket: DataFrame) -> DataFrame:
 
 def ticket_order_ids(ticket: DataFrame) -> DataFrame:
     """Distinct usable order ids named by any ticket, as ``order_id``."""
-    return parsed_tickets(ticket.select("ticket_info")).where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    ids = parsed_tickets(ticket.select("ticket_info")).groupBy("order_id").agg(F.count("order_id").alias("_n"))
+    return ids.where(F.col("_n") > 0).select("order_id")
 
 
 def latest_ticket_keys(ticket: DataFrame) -> DataFrame:
@@ -58,14 +57,17 @@ def latest_ticket_keys(ticket: DataFrame) -> DataFrame:
     aggregate that combines map-side, and it can be maintained by a
     streaming aggregation.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("created_at"))
+    micros = dates.epoch_micros("created_at")
     declined = F.col("has_decline_reason").cast("long")
     packed = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED) + declined).otherwise(micros * 2 + declined)
+    # Tickets without an order form the NULL group, whose key stays NULL and
+    # is dropped after the aggregate. A filter on order_id itself would be
+    # pushed below the aggregate and parse every document a second time.
     return (
         parsed_tickets(ticket.select("ticket_info", "created_at"))
-        .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max(packed).alias("latest_key"))
+        .agg(F.max(F.when(F.col("order_id").isNotNull(), packed)).alias("latest_key"))
+        .where(F.col("latest_key").isNotNull())
     )
 
 
@@ -75,7 +77,7 @@ def decode_latest_ticket(keys: DataFrame) -> DataFrame:
     return keys.select(
         "order_id",
         (key.bitwiseAND(F.lit(1)) == 1).alias("has_decline_reason"),
-        F.when(key < _UNTIMED, F.timestamp_add("MICROSECOND", F.shiftright(key, 1), F.lit(_EPOCH))).alias(
+        F.when(key < _UNTIMED, dates.from_epoch_micros(F.shiftright(key, 1))).alias(
             "created_at"
         ),
     )
