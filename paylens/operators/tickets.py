@@ -42,10 +42,21 @@ def parsed_tickets(ticket: DataFrame) -> DataFrame:
     )
 
 
+def per_order(parsed: DataFrame, *aggregates) -> DataFrame:
+    """Aggregate parsed tickets per usable order id; tickets without one are dropped.
+
+    The order id is parsed from JSON, an expensive expression. Grouping by
+    it and returning it as an aggregate (not as the grouping key) keeps
+    filters on ``order_id`` (including those Spark infers from joins) above
+    the aggregate, so every document is parsed once.
+    """
+    grouped = parsed.groupBy(F.col("order_id").alias("_order")).agg(F.max("order_id").alias("order_id"), *aggregates)
+    return grouped.where(F.col("order_id").isNotNull()).drop("_order")
+
+
 def ticket_order_ids(ticket: DataFrame) -> DataFrame:
     """Distinct usable order ids named by any ticket, as ``order_id``."""
-    ids = parsed_tickets(ticket.select("ticket_info")).groupBy("order_id").agg(F.count("order_id").alias("_n"))
-    return ids.where(F.col("_n") > 0).select("order_id")
+    return per_order(parsed_tickets(ticket.select("ticket_info")))
 
 
 def latest_ticket_keys(ticket: DataFrame) -> DataFrame:
@@ -60,15 +71,7 @@ def latest_ticket_keys(ticket: DataFrame) -> DataFrame:
     micros = dates.epoch_micros("created_at")
     declined = F.col("has_decline_reason").cast("long")
     packed = F.when(F.col("created_at").isNull(), F.lit(_UNTIMED) + declined).otherwise(micros * 2 + declined)
-    # Tickets without an order form the NULL group, whose key stays NULL and
-    # is dropped after the aggregate. A filter on order_id itself would be
-    # pushed below the aggregate and parse every document a second time.
-    return (
-        parsed_tickets(ticket.select("ticket_info", "created_at"))
-        .groupBy("order_id")
-        .agg(F.max(F.when(F.col("order_id").isNotNull(), packed)).alias("latest_key"))
-        .where(F.col("latest_key").isNotNull())
-    )
+    return per_order(parsed_tickets(ticket.select("ticket_info", "created_at")), F.max(packed).alias("latest_key"))
 
 
 def decode_latest_ticket(keys: DataFrame) -> DataFrame:

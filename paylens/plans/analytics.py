@@ -25,7 +25,7 @@ from paylens.functions.failure_causes import SUCCESS_STATUS, failure_cause
 from paylens.functions.measures import count_where, ratio, sum_where, zero_if_null
 from paylens.operators.appeals import latest_appeal_per_order, orders_with_appeals
 from paylens.operators.orders import PAYIN, PAYOUT, PAYOUT_SUCCESS_STATUS, orders_in_period, status_names, unified_orders
-from paylens.operators.tickets import parsed_tickets, ticket_order_ids, ticket_outcome_rows, REJECT
+from paylens.operators.tickets import REJECT, parsed_tickets, per_order, ticket_order_ids, ticket_outcome_rows
 from paylens.sources.tables import Tables
 
 
@@ -368,12 +368,10 @@ def appeal_resolution_latency(tables: Tables, start, end) -> DataFrame:
 def ticket_response_latency(tables: Tables, start, end) -> DataFrame:
     """Hours from order creation to its first ticket, per client and order type."""
     orders = unified_orders(tables).where(dates.in_period("created_at", start, end))
-    first = (
-        parsed_tickets(tables.ticket.select("ticket_info", "created_at"))
-        .where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("order_id")
-        .agg(F.min("created_at").alias("first_ticket"))
-    )
+    first = per_order(
+        parsed_tickets(tables.ticket.select("ticket_info", "created_at")),
+        F.min("created_at").alias("first_ticket"),
+    ).where(F.col("first_ticket").isNotNull())
     joined = orders.join(first, "order_id", "inner")
     hours = dates.hours_between(F.col("created_at"), F.col("first_ticket"))
     return joined.groupBy("client_id", "order_type").agg(
