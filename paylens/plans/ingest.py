@@ -9,6 +9,7 @@ are snapshot tables, so a failed run leaves the previous contents in force.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from paylens.functions import json
 from paylens.operators.tickets import parsed_tickets
 from paylens.sources.snapshots import SnapshotTable
 from paylens.sources.tables import conform
-from paylens.sources.workspace import checkpoint_dir
 
 
 def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> DataFrame:
@@ -42,10 +42,18 @@ def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> Data
 
 
 def _split_and_write(flagged: DataFrame, columns: list[str], target: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
-    checkpoint_dir(flagged.sparkSession)
-    checked = flagged.checkpoint()
-    quarantine.replace(checked.where(F.col("reason").isNotNull()))
-    target.replace(checked.where(F.col("reason").isNull()).select(*columns))
+    """Write rejected rows (with their reason) and accepted rows from one pass.
+
+    The flagged rows are persisted for the two writes, so the source is read
+    and the repeated-id shuffle runs once; a lost executor's share is
+    recomputed from the source.
+    """
+    checked = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine.replace(checked.where(F.col("reason").isNotNull()))
+        target.replace(checked.where(F.col("reason").isNull()).select(*columns))
+    finally:
+        checked.unpersist()
     return target.read()
 
 
@@ -99,14 +107,16 @@ def ticket_ingest(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
     parsed = parsed_tickets(typed)
     enriched = parsed.select(*typed.columns, "order_id", "client_ref", "has_decline_reason", "info_valid")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(~F.col("info_valid"), F.lit("unreadable_ticket_info"))
-    checkpoint_dir(spark)
-    checked = enriched.withColumn("reason", reason).checkpoint()
+    checked = enriched.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     columns = [*typed.columns, "order_id", "client_ref", "has_decline_reason"]
-    SnapshotTable(spark, f"{folder}/ticket_quarantine").replace(
-        checked.where(F.col("reason").isNotNull()).select(*typed.columns, "reason")
-    )
     target = SnapshotTable(spark, f"{folder}/ticket")
-    target.replace(checked.select(*columns))
+    try:
+        SnapshotTable(spark, f"{folder}/ticket_quarantine").replace(
+            checked.where(F.col("reason").isNotNull()).select(*typed.columns, "reason")
+        )
+        target.replace(checked.select(*columns))
+    finally:
+        checked.unpersist()
     return target.read()
 
 
