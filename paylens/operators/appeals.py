@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions import dates
 from paylens.operators.latest import latest_per_key
 from paylens.operators.orders import unified_orders
 from paylens.sources.tables import Tables
@@ -41,17 +42,35 @@ def latest_appeal_per_order(appeal: DataFrame) -> DataFrame:
     ).select(*APPEAL_COLUMNS)
 
 
-def orders_with_appeals(tables: Tables, payout_success_status: int = 2, orders: DataFrame | None = None) -> DataFrame:
+def orders_with_appeals(
+    tables: Tables,
+    payout_success_status: int = 2,
+    orders: DataFrame | None = None,
+    start=None,
+    end=None,
+) -> DataFrame:
     """Unified orders with ``has_appeal`` and the ``reason`` of the latest appeal.
 
     ``reason`` is the decline-reason name verbatim, NULL without an appeal,
     without a reason id or for an id that has no name. An id used by both
     order types gets the same appeal on both rows. Pass ``orders`` to start
-    from already-filtered unified orders.
+    from already-filtered unified orders; when they are the orders created
+    within ``start`` to ``end``, passing the period too lets only the
+    appeals of those orders' ids be ranked (all appeals of an order are
+    kept, so the latest one does not change).
     """
     if orders is None:
         orders = unified_orders(tables, payout_success_status)
-    latest = latest_appeal_per_order(tables.appeal).select(
+    appeal = tables.appeal
+    if start is not None and end is not None:
+        in_period = dates.in_period("created_at", start, end)
+        ids = (
+            tables.invoice.where(in_period)
+            .select(F.col("id").alias("order_id"))
+            .unionByName(tables.withdraw.where(in_period).select(F.col("id").alias("order_id")))
+        )
+        appeal = appeal.join(ids, "order_id", "left_semi")
+    latest = latest_appeal_per_order(appeal).select(
         "order_id", F.lit(True).alias("_appealed"), "decline_reason_id"
     )
     reasons = tables.lookup("appeal_decline_reason_list").select(

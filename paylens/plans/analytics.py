@@ -104,7 +104,7 @@ def client_ticket_rates(tables: Tables, start, end) -> DataFrame:
 def client_appeal_reason_shares(tables: Tables, start, end) -> DataFrame:
     """Distribution of decline reasons over appealed orders per client, currency and order type."""
     orders = unified_orders(tables).where(dates.in_period("created_at", start, end))
-    appealed = orders_with_appeals(tables, orders=orders).where(F.col("has_appeal"))
+    appealed = orders_with_appeals(tables, orders=orders, start=start, end=end).where(F.col("has_appeal"))
     counts = appealed.groupBy("client_id", "currency", "order_type", "reason").agg(
         F.count(F.lit(1)).alias("appealed_orders")
     )
@@ -318,7 +318,7 @@ def appeal_reason_by_failure_cause(tables: Tables, start, end) -> DataFrame:
     orders = unified_orders(tables, with_failure_cause=True).where(
         dates.in_period("created_at", start, end) & (F.col("order_type") == PAYIN)
     )
-    appealed = orders_with_appeals(tables, orders=orders).where(F.col("has_appeal"))
+    appealed = orders_with_appeals(tables, orders=orders, start=start, end=end).where(F.col("has_appeal"))
     return appealed.groupBy("failed_cause", "reason").agg(F.count(F.lit(1)).alias("orders"))
 
 

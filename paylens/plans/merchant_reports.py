@@ -50,7 +50,7 @@ def client_daily_report(tables: Tables, start, end, payout_success_status: int =
     """
     start, end = dates.check_period(start, end)
     orders = orders_in_period(tables, start, end, payout_success_status)
-    rows = orders_with_appeals(tables, orders=orders)
+    rows = orders_with_appeals(tables, orders=orders, start=start, end=end)
     succeeded = ((F.col("order_type") == PAYIN) & (F.col("status_id") == SUCCESS_STATUS)) | (
         (F.col("order_type") != PAYIN) & (F.col("status_id") == payout_success_status)
     )
