@@ -127,6 +127,26 @@ def payer_ticket_stats(tables: Tables, start, end) -> DataFrame:
     )
 
 
+def conversion_rates(metrics: DataFrame) -> DataFrame:
+    """Add the two funnel ratios to per-key order counts.
+
+    ``conversion_payment`` = successes per order with issued banking details
+    (NULL when none were issued; may exceed 1), ``conversion_issued`` =
+    share of orders with issued details.
+    """
+    return metrics.withColumns(
+        {
+            "conversion_payment": ratio(F.col("success_orders"), F.col("banking_details_issued_count")),
+            "conversion_issued": ratio(F.col("banking_details_issued_count"), F.col("total_orders")),
+        }
+    )
+
+
+def cohort_from_ids(spark, payer_ids) -> DataFrame:
+    """A cohort DataFrame from payer ids held in a Python collection."""
+    return spark.createDataFrame([(None if p is None else str(p),) for p in payer_ids], "payer_id string")
+
+
 def _finish(metrics: DataFrame) -> DataFrame:
     kept = metrics.where(
         F.col("payer_id").isNotNull()
@@ -135,19 +155,7 @@ def _finish(metrics: DataFrame) -> DataFrame:
         & F.col("order_type").isNotNull()
         & (F.col("success_orders") > 0)
     )
-    return kept.select(
-        *PAYER_KEY,
-        "total_orders",
-        "success_orders",
-        "amount_success",
-        "banking_details_issued_count",
-        "last_order_date",
-        "first_order_date",
-        "tickets_count",
-        "count_rejected_tickets",
-        ratio(F.col("success_orders"), F.col("banking_details_issued_count")).alias("conversion_payment"),
-        ratio(F.col("banking_details_issued_count"), F.col("total_orders")).alias("conversion_issued"),
-    )
+    return conversion_rates(kept).select(*METRIC_COLUMNS)
 
 
 def payer_metrics(tables: Tables, cohort: DataFrame, start, end, ticket_scope: str = "week") -> DataFrame:

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,8 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Rows written by the last replace, counted while writing.
+        self.last_row_count: int | None = None
 
     def current_generation(self) -> str | None:
         records = _records(self.spark, f"{self.path}/_commits")
@@ -73,8 +75,10 @@ class SnapshotTable:
         succeeds is the commit recorded, which makes it the current contents.
         """
         sequence, generation = _new_generation(_records(self.spark, f"{self.path}/_commits"))
-        df.write.parquet(f"{self.path}/data/g={generation}")
-        storage.write_marker(self.spark, f"{self.path}/_commits/{sequence:08d}-{generation}")
+        observation = Observation(f"rows_{generation}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path}/data/g={generation}")
+        self.last_row_count = observation.get["rows"]
+        storage.write_marker(self.spark, f"{self.path}/_commits/{sequence:08d}-{generation}", str(self.last_row_count))
         return generation
 
 

@@ -81,3 +81,13 @@ def test_unnamed_client_is_left_out(spark):
     tables = _tables(spark, invoices)
     cohort = spark.createDataFrame([("11",)], "payer_id string")
     assert payer_metrics(tables, cohort, "2025-01-01", "2025-01-31").count() == 0
+
+
+def test_conversion_rates_and_cohort_from_ids(spark):
+    from paylens.plans.payer_dashboard import cohort_from_ids, conversion_rates
+
+    metrics = spark.createDataFrame([(4, 3, 0), (4, 3, 2)], "total_orders long, success_orders long, banking_details_issued_count long")
+    rows = conversion_rates(metrics).orderBy("banking_details_issued_count").collect()
+    assert rows[0].conversion_payment is None and rows[0].conversion_issued == 0.0
+    assert rows[1].conversion_payment == 1.5 and rows[1].conversion_issued == 0.5
+    assert sorted(r.payer_id for r in cohort_from_ids(spark, [11, "12"]).collect()) == ["11", "12"]

@@ -127,3 +127,9 @@ def test_restartable_report_equals_report(spark, scratch_dir):
     from paylens.plans.merchant_reports import client_daily_report
 
     assert same_rows(finished, client_daily_report(tables, "2025-06-01", "2025-06-10"))
+
+
+def test_snapshot_counts_rows_while_writing(spark, scratch_dir):
+    table = SnapshotTable(spark, f"{scratch_dir}/counted")
+    table.replace(spark.range(7).select(F.col("id").cast("string").alias("payer_id")))
+    assert table.last_row_count == 7
