@@ -96,6 +96,20 @@ def invoice_failure_causes(invoice: DataFrame) -> DataFrame:
     )
 
 
+def failed_coded_invoices(invoice: DataFrame) -> DataFrame:
+    """Pay-ins that failed with a code: ``error_code, order_id, failed_cause``.
+
+    Status neither NULL nor 2, error code neither NULL nor 0.
+    """
+    failed = invoice.where(
+        F.col("status_id").isNotNull()
+        & (F.col("status_id") != SUCCESS_STATUS)
+        & F.col("error_code").isNotNull()
+        & (F.col("error_code") != 0)
+    )
+    return failed.select("error_code", F.col("id").alias("order_id"), failure_cause().alias("failed_cause"))
+
+
 def failed_invoice_causes(tables: Tables, start, end) -> DataFrame:
     """Failure causes of the failed, coded pay-ins that handled tickets of the period name.
 
@@ -110,16 +124,9 @@ def failed_invoice_causes(tables: Tables, start, end) -> DataFrame:
         .where(F.col("order_id").isNotNull())
         .distinct()
     )
-    failed = tables.invoice.where(
-        F.col("status_id").isNotNull()
-        & (F.col("status_id") != SUCCESS_STATUS)
-        & F.col("error_code").isNotNull()
-        & (F.col("error_code") != 0)
-    )
-    causes = failed.select(
-        "error_code", F.col("id").alias("order_id"), failure_cause().alias("failed_cause")
+    return failed_coded_invoices(tables.invoice).join(ids, "order_id", "left_semi").select(
+        "error_code", "order_id", "failed_cause"
     )
-    return causes.join(ids, "order_id", "left_semi").select("error_code", "order_id", "failed_cause")
 
 
 def rejected_ticket_causes(tables: Tables, start, end, ordered: bool = True) -> DataFrame:
@@ -128,6 +135,10 @@ def rejected_ticket_causes(tables: Tables, start, end, ordered: bool = True) ->
     Every rejected ticket row counts (exported copies and several tickets of
     one order each count); tickets whose order is no failed, coded pay-in
     carry no cause and are not counted. Most frequent first.
+
+    Rejected tickets are a subset of the period's handled tickets, so they
+    are joined to the failed, coded pay-ins directly: the tickets are read
+    and parsed once.
     """
     start, end = dates.check_period(start, end)
     rejected = (
@@ -135,7 +146,7 @@ def rejected_ticket_causes(tables: Tables, start, end, ordered: bool = True) ->
         .where(F.col("failed_flg") == REJECT)
         .select(integer_text(F.col("order_id")).alias("order_id"))
     )
-    causes = failed_invoice_causes(tables, start, end).select("order_id", "failed_cause")
+    causes = failed_coded_invoices(tables.invoice).select("order_id", "failed_cause")
     counted = (
         rejected.join(causes, "order_id", "inner")
         .where(F.col("failed_cause").isNotNull())
