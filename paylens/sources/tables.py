@@ -159,6 +159,19 @@ class Tables:
         df = self.table(name)
         return F.broadcast(df) if self.is_small(name) else df
 
+    def register_views(self, names=None) -> None:
+        """Register the (typed) tables as temporary views under their names, for SQL."""
+        for name in names or self._loaders:
+            self.table(name).createOrReplaceTempView(name)
+
+    def sql(self, spark: SparkSession, text: str, **params) -> DataFrame:
+        """Run SQL over the tables with named parameters bound as literals (``:name``).
+
+        Values are bound by Spark, never spliced into the text.
+        """
+        self.register_views()
+        return spark.sql(text, args=params or None)
+
     @property
     def invoice(self) -> DataFrame:
         return self.table("invoice")

@@ -133,3 +133,23 @@ def test_snapshot_counts_rows_while_writing(spark, scratch_dir):
     table = SnapshotTable(spark, f"{scratch_dir}/counted")
     table.replace(spark.range(7).select(F.col("id").cast("string").alias("payer_id")))
     assert table.last_row_count == 7
+
+
+def test_parameterized_sql_over_tables(spark):
+    tables = Tables.from_folder(spark, str(data_root() / "sf0.01"))
+    text = "SELECT COUNT(*) AS n FROM invoice WHERE CAST(payer_id AS STRING) = :payer AND status_id = :status"
+    (row,) = tables.sql(spark, text, payer="4242424", status=2).collect()
+    want = tables.invoice.where((F.col("payer_id") == 4242424) & (F.col("status_id") == 2)).count()
+    assert row.n == want > 0
+
+
+def test_day_range_predicates_cover_whole_days():
+    from paylens.sources.jdbc import day_range_predicates
+
+    clauses = day_range_predicates("created_at", "2025-01-30", "2025-02-02", days_per_range=2)
+    assert clauses == [
+        "created_at >= TIMESTAMP '2025-01-30 00:00:00' AND created_at < TIMESTAMP '2025-02-01 00:00:00'",
+        "created_at >= TIMESTAMP '2025-02-01 00:00:00' AND created_at < TIMESTAMP '2025-02-03 00:00:00'",
+    ]
+    with pytest.raises(ValueError):
+        day_range_predicates("created_at", "2025-02-02", "2025-01-30")
