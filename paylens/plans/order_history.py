@@ -43,8 +43,13 @@ def payer_order_history(tables: Tables, payer_id: str, client_name: str) -> Data
 
     Both values match exactly as stored (case, blanks and Unicode). Ties on
     time are ordered by order type, then order id; a NULL time comes first.
+    When the payer id is a plain decimal number, the pay-in side is also
+    filtered on its numeric payer column, which Spark pushes to the scan.
     """
+    payer = str(payer_id)
+    if payer.isdigit() and (payer == "0" or not payer.startswith("0")) and int(payer) < 2**63:
+        tables = tables.replace(invoice=tables.invoice.where(F.col("payer_id") == F.lit(int(payer))))
     history = order_history_all(tables).where(
-        (F.col("payer_id") == F.lit(str(payer_id))) & (F.col("client_name") == F.lit(client_name))
+        (F.col("payer_id") == F.lit(payer)) & (F.col("client_name") == F.lit(client_name))
     )
     return history.orderBy(F.desc_nulls_first("created_at"), F.asc("order_type"), F.asc("order_id"))

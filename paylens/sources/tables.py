@@ -134,7 +134,9 @@ class Tables:
             loaders[name] = (lambda d, n: (lambda: conform(d, schemas.SOURCE_SCHEMAS[n], n)))(
                 df, name
             )
-        return Tables(loaders)
+        replaced = Tables(loaders, self._identity)
+        replaced._small = {k: v for k, v in self._small.items() if k not in frames}
+        return replaced
 
     def is_small(self, name: str) -> bool:
         """True when the table has at most ``BROADCAST_MAX_ROWS`` rows (checked once)."""
