@@ -151,7 +151,9 @@ def invoice_daily_extract(
     Only the days in the range are replaced, one committed unit per day, so
     re-runs and overlapping runs neither duplicate nor lose rows, and rows
     that arrived late are picked up by re-running their day. Returns the
-    table's rows for the range.
+    table's rows for the range. For an operational database, pass a source
+    read with :func:`paylens.sources.jdbc.read_table` and ``time_column``,
+    which reads it in one query per day range.
     """
     first, last = dates.check_period(start, end)
     rows = source.where(dates.in_period("created_at", first, last)).withColumn("day", dates.day_of("created_at"))

@@ -135,7 +135,8 @@ def _failure_cause_sql(prefix: str = "") -> str:
 
 
 def _with(*blocks: str, payout_status: int = 4) -> str:
-    return "WITH " + ",".join(b.format(payout_status=payout_status) if "{payout_status}" in b else b for b in blocks)
+    """A ``WITH`` clause of the given CTEs; ``{payout_status}`` is the pay-out success status."""
+    return "WITH " + ",".join(b.replace("{payout_status}", str(payout_status)) for b in blocks)
 
 
 ACTIVE_PAYERS = f"""

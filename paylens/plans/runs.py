@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding ``<table>.parquet``
 for every source table, and returns the report as a DataFrame, using the
-standard reporting calendar of :mod:`paylens.plans.calendar`. Jobs that write keep their tables under
-the session's shared checkpoint folder (:mod:`paylens.sources.workspace`).
+standard reporting calendar of :mod:`paylens.plans.calendar`. Jobs that
+write keep their tables under the session's shared checkpoint folder
+(:mod:`paylens.sources.workspace`).
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from paylens.plans.calendar import (
     YEAR_START,
 )
 from paylens.sources.snapshots import SnapshotTable
-from paylens.streaming import queries as streaming
-from paylens.streaming.changelog import ChangeLogTable
 from paylens.sources.tables import Tables
 from paylens.sources.workspace import job_folder
+from paylens.streaming import queries as streaming
+from paylens.streaming.changelog import ChangeLogTable
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:

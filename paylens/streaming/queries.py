@@ -24,6 +24,7 @@ from paylens.operators.tickets import HANDLED_STATUS, REJECT, SUCCESS, parsed_ti
 from paylens.plans.payer_dashboard import active_payer_rows
 from paylens.streaming.changelog import ChangeLogTable
 
+
 def table_stream(
     spark: SparkSession, folder: str, name: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
