@@ -153,3 +153,40 @@ def test_day_range_predicates_cover_whole_days():
     ]
     with pytest.raises(ValueError):
         day_range_predicates("created_at", "2025-02-02", "2025-01-30")
+
+
+def test_stream_keeps_newer_ticket_when_older_arrives_later(spark, scratch_dir):
+    import datetime as dt
+
+    from paylens.operators.tickets import decode_latest_ticket, latest_ticket_keys
+
+    # Made-up tickets: the newer one arrives first, an older declined one later.
+    incoming = f"{scratch_dir}/tickets"
+    newer = [(1, '{"orderID":42}', 4, 7, dt.datetime(2025, 3, 2))]
+    older = [(2, '{"orderID":42,"appealDeclineReasonID":1}', 4, 7, dt.datetime(2025, 3, 1))]
+    table = ChangeLogTable(spark, f"{scratch_dir}/latest", ["order_id"])
+    for i, rows in enumerate((newer, older)):
+        spark.createDataFrame(rows, schemas.TICKET).write.parquet(f"{incoming}/ticket_{i}.parquet.d")
+        for f in Path(f"{incoming}/ticket_{i}.parquet.d").glob("part-*.parquet"):
+            shutil.copy(f, Path(incoming) / f"ticket-{i}-{f.name}")
+        stream = streaming.table_stream(spark, incoming, "ticket", pattern="ticket-*.parquet")
+        streaming.run_to_table(latest_ticket_keys(stream), table, f"{scratch_dir}/ck")
+    (row,) = decode_latest_ticket(table.read()).collect()
+    assert row.order_id == 42 and row.created_at == dt.datetime(2025, 3, 2) and row.has_decline_reason is False
+
+
+def test_daily_extract_reruns_pick_up_late_rows_once(spark, scratch_dir):
+    import datetime as dt
+
+    def invoice(i, day, hour=12):
+        return (i, 1, 1, 1, 2, Decimal("1.00000"), 1, None, None, dt.datetime(2025, 1, day, hour))
+
+    # Made-up pay-ins over five days; a late one for day 3 arrives before the second run.
+    first = spark.createDataFrame([invoice(i, d) for i, d in enumerate([1, 2, 3, 4, 5], start=1)], schemas.INVOICE)
+    path = f"{scratch_dir}/extract"
+    jobs.invoice_daily_extract(spark, first, "2025-01-01", "2025-01-05", path)
+    late = first.unionByName(spark.createDataFrame([invoice(99, 3, 23)], schemas.INVOICE))
+    rows = jobs.invoice_daily_extract(spark, late, "2025-01-02", "2025-01-04", path)
+    assert sorted(r.id for r in rows.collect()) == [2, 3, 4, 99]
+    everything = DayPartitionedTable(spark, path, "day").read()
+    assert sorted(r.id for r in everything.collect()) == [1, 2, 3, 4, 5, 99]
