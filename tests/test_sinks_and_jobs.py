@@ -190,3 +190,15 @@ def test_daily_extract_reruns_pick_up_late_rows_once(spark, scratch_dir):
     assert sorted(r.id for r in rows.collect()) == [2, 3, 4, 99]
     everything = DayPartitionedTable(spark, path, "day").read()
     assert sorted(r.id for r in everything.collect()) == [1, 2, 3, 4, 5, 99]
+
+
+def test_change_log_compaction_keeps_the_current_rows(spark, scratch_dir):
+    table = ChangeLogTable(spark, f"{scratch_dir}/changes", ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    table.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    before = sorted(map(tuple, table.read().collect()))
+    assert before == [("a", 2), ("b", 1)]
+    assert table.compact() == 1
+    table.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 5), ("c", 1)]
