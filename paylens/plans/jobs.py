@@ -40,7 +40,9 @@ def payer_metrics_refresh(
 ) -> DataFrame:
     """Replace the payer dashboard snapshot for the year to ``as_of``, over the cohort snapshot."""
     start, end = year_to_date(as_of)
-    target.replace(payer_metrics(tables, cohort.read(), start, end, ticket_scope))
+    members = cohort.read()
+    # Counting a Parquet snapshot reads only file footers.
+    target.replace(payer_metrics(tables, members, start, end, ticket_scope, cohort_rows=members.count()))
     return target.read()
 
 

@@ -50,3 +50,18 @@ def test_lookups_are_broadcast(spark):
     plan = _plan(runs.unified_orders(spark, str(data_root() / "sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_counted_small_cohort_is_broadcast_to_the_order_scan(spark):
+    from paylens.plans.payer_dashboard import cohort_from_ids, payer_metrics
+    from paylens.sources.tables import Tables
+
+    tables = Tables.from_folder(spark, str(data_root() / "sf0.01"))
+    cohort = cohort_from_ids(spark, ["4242424", "10000001"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(payer_metrics(tables, cohort, "2025-01-01", "2025-08-31", cohort_rows=2))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
