@@ -202,3 +202,45 @@ def test_change_log_compaction_keeps_the_current_rows(spark, scratch_dir):
     assert table.compact() == 1
     table.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_ingest_quarantines_unkeyed_untimed_and_repeated_rows(spark, scratch_dir):
+    import datetime as dt
+
+    from paylens.plans import ingest
+
+    when = dt.datetime(2025, 1, 2)
+    # Made-up raw pay-ins: one good, one without id, one without time, two sharing an id.
+    rows = [
+        (1, 10, 1, 1, 2, Decimal("1.00000"), 1, None, None, when),
+        (None, 10, 1, 1, 2, Decimal("1.00000"), 1, None, None, when),
+        (2, 10, 1, 1, 2, Decimal("1.00000"), 1, None, None, None),
+        (3, 10, 1, 1, 2, Decimal("1.00000"), 1, None, None, when),
+        (3, 11, 1, 1, 3, Decimal("2.00000"), 1, None, None, when),
+    ]
+    raw = spark.createDataFrame(rows, schemas.INVOICE)
+    accepted = ingest.invoice_ingest(spark, raw, scratch_dir)
+    assert [r.id for r in accepted.collect()] == [1]
+    quarantined = SnapshotTable(spark, f"{scratch_dir}/invoice_quarantine").read().collect()
+    reasons = sorted(((r.id is not None, r.id or 0, r.reason) for r in quarantined))
+    assert reasons == [(False, 0, "null_id"), (True, 2, "null_created_at"), (True, 3, "duplicate_id"), (True, 3, "duplicate_id")]
+
+
+def test_ticket_ingest_keeps_every_row_and_copies_unreadable_ones(spark, scratch_dir):
+    import datetime as dt
+
+    from paylens.plans import ingest
+
+    when = dt.datetime(2025, 1, 2)
+    # Made-up ticket exports, including a repeated row and a broken document.
+    rows = [
+        (1, '{"orderID":5,"clientID":"7","appealDeclineReasonID":2}', 4, 1, when),
+        (1, '{"orderID":5,"clientID":"7","appealDeclineReasonID":2}', 4, 1, when),
+        (2, '{"orderID":', 4, 1, when),
+        (3, None, 4, 1, when),
+    ]
+    typed = ingest.ticket_ingest(spark, spark.createDataFrame(rows, schemas.TICKET), scratch_dir)
+    got = sorted((r.id, r.order_id, r.client_ref, r.has_decline_reason) for r in typed.collect())
+    assert got == [(1, 5, "7", True), (1, 5, "7", True), (2, None, None, False), (3, None, None, False)]
+    quarantined = SnapshotTable(spark, f"{scratch_dir}/ticket_quarantine").read()
+    assert sorted(r.id for r in quarantined.collect()) == [2, 3]
