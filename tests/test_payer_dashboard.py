@@ -91,3 +91,37 @@ def test_conversion_rates_and_cohort_from_ids(spark):
     assert rows[0].conversion_payment is None and rows[0].conversion_issued == 0.0
     assert rows[1].conversion_payment == 1.5 and rows[1].conversion_issued == 0.5
     assert sorted(r.payer_id for r in cohort_from_ids(spark, [11, "12"]).collect()) == ["11", "12"]
+
+
+def test_min_orders_counts_qualifying_pay_ins(spark):
+    t = dt.datetime
+    invoices = [
+        _invoice(1, 11, 2, 1, t(2025, 8, 20)),
+        _invoice(2, 11, 3, 1, t(2025, 8, 30)),
+        _invoice(3, 12, 3, 1, t(2025, 8, 30)),
+    ]
+    got = {r.payer_id for r in active_payers(_tables(spark, invoices).invoice, "2025-08-31", min_orders=2).collect()}
+    assert got == {"11"}
+
+
+def test_upsert_after_an_interrupted_run_holds_exactly_the_result(spark, scratch_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from paylens.plans.jobs import payer_metrics_upsert
+    from paylens.sources.snapshots import SnapshotTable
+
+    t = dt.datetime
+    invoices = [_invoice(1, 11, 2, 1, t(2025, 3, 1)), _invoice(2, 12, 2, 1, t(2025, 3, 2))]
+    tables = _tables(spark, invoices)
+    target = SnapshotTable(spark, f"{scratch_dir}/dashboard")
+    cohort = spark.createDataFrame([("11",), ("12",)], "payer_id string")
+    first = payer_metrics_upsert(tables, "2025-08-31", cohort, target)
+    assert first.count() == 2
+    broken = first.withColumn("payer_id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception):
+        target.replace(broken)
+    smaller = spark.createDataFrame([("11",)], "payer_id string")
+    after = payer_metrics_upsert(tables, "2025-08-31", smaller, target)
+    assert [r.payer_id for r in after.collect()] == ["11"]
+    assert payer_metrics_upsert(tables, "2025-08-31", smaller, target).count() == 1
