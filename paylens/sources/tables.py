@@ -93,7 +93,7 @@ class Tables:
 
     # Size checks of lookup tables read from a folder, shared by every bundle
     # over the same folder in one application: lookup tables are fixed lists.
-    _folder_checks: dict[tuple[str, str, str], bool] = {}
+    _shared_sizes: dict[tuple[str, str, str], bool] = {}
 
     def __init__(self, loaders: Mapping[str, object], identity: tuple[str, str] | None = None):
         self._loaders = dict(loaders)
@@ -142,13 +142,13 @@ class Tables:
         """True when the table has at most ``BROADCAST_MAX_ROWS`` rows (checked once)."""
         if name not in self._small:
             shared = None if self._identity is None else (*self._identity, name)
-            if shared is not None and shared in Tables._folder_checks:
-                self._small[name] = Tables._folder_checks[shared]
+            if shared is not None and shared in Tables._shared_sizes:
+                self._small[name] = Tables._shared_sizes[shared]
             else:
                 df = self.table(name)
                 self._small[name] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
                 if shared is not None:
-                    Tables._folder_checks[shared] = self._small[name]
+                    Tables._shared_sizes[shared] = self._small[name]
         return self._small[name]
 
     def lookup(self, name: str) -> DataFrame:
