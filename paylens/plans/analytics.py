@@ -140,28 +140,38 @@ def daily_active_cohort_size(invoice: DataFrame, start, end, success_days: int =
 
     A pay-in created on day ``c`` keeps its payer active on days ``c`` to
     ``c + recent_days``, or to ``c + success_days`` when it succeeded. Each
-    (payer, day of activity) pair is expanded to the days it covers, which
-    is at most ``success_days + 1`` rows per pair, then counted per day.
+    payer's activity spans are merged into disjoint runs (a window per payer
+    over at most one row per day), each run adds +1 on its first day and -1
+    after its last, and a running sum over the days of the period gives the
+    count. No row is expanded per covered day and no distinct count is
+    needed.
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
     window_start = start - dt.timedelta(days=max(success_days, recent_days))
     relevant = invoice.where(dates.in_period("created_at", window_start, end) & F.col("payer_id").isNotNull())
     span = F.when(F.col("status_id") == SUCCESS_STATUS, F.lit(success_days)).otherwise(F.lit(recent_days))
-    per_day = relevant.groupBy("payer_id", dates.day_of("created_at").alias("active_from")).agg(
-        F.max(span).alias("span")
-    )
-    covered = per_day.select(
-        "payer_id",
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("active_from"), F.lit(start)),
-                F.least(F.date_add(F.col("active_from"), F.col("span")), F.lit(end)),
-            )
-        ).alias("day"),
-    )
-    counts = covered.groupBy("day").agg(F.count_distinct("payer_id").alias("active_payers"))
+    spans = relevant.groupBy("payer_id", dates.day_of("created_at").alias("first_day")).agg(
+        F.date_add(F.col("first_day"), F.max(span)).alias("last_day")
+    )
+    by_payer = Window.partitionBy("payer_id").orderBy("first_day")
+    reach = F.max("last_day").over(by_payer.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("_new", (reach.isNull() | (F.col("first_day") > F.date_add(reach, 1))).cast("int"))
+    runs = runs.withColumn("_run", F.sum("_new").over(by_payer.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = runs.groupBy("payer_id", "_run").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    clipped = merged.select(
+        F.greatest(F.col("first_day"), F.lit(start)).alias("first_day"),
+        F.least(F.col("last_day"), F.lit(end)).alias("last_day"),
+    ).where(F.col("first_day") <= F.col("last_day"))
+    changes = clipped.select(F.col("first_day").alias("day"), F.lit(1).alias("change")).unionByName(
+        clipped.select(F.date_add(F.col("last_day"), 1).alias("day"), F.lit(-1).alias("change"))
+    )
+    per_day = changes.groupBy("day").agg(F.sum("change").alias("change"))
     days = _day_range(invoice.sparkSession, start, end)
-    return days.join(counts, "day", "left").select("day", zero_if_null(F.col("active_payers")).alias("active_payers"))
+    # One row per day of the period: the running sum's window is bounded by the period length.
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(per_day, "day", "left").select(
+        "day", F.sum(F.coalesce(F.col("change"), F.lit(0))).over(running).cast("long").alias("active_payers")
+    )
 
 
 def weekly_active_payers(invoice: DataFrame, start, end) -> DataFrame:
