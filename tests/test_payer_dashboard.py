@@ -125,3 +125,30 @@ def test_upsert_after_an_interrupted_run_holds_exactly_the_result(spark, scratch
     after = payer_metrics_upsert(tables, "2025-08-31", smaller, target)
     assert [r.payer_id for r in after.collect()] == ["11"]
     assert payer_metrics_upsert(tables, "2025-08-31", smaller, target).count() == 1
+
+
+def test_daily_cohort_size_matches_brute_force(spark):
+    from paylens.plans.analytics import daily_active_cohort_size
+
+    t = dt.datetime
+    # Made-up pay-ins: overlapping and adjacent activity spans, a payer-less order.
+    invoices = [
+        _invoice(1, 11, 2, 1, t(2025, 1, 1, 5)),
+        _invoice(2, 11, 3, 1, t(2025, 1, 20)),
+        _invoice(3, 11, 3, 1, t(2025, 2, 10)),
+        _invoice(4, 12, 3, 1, t(2025, 1, 3)),
+        _invoice(5, 12, 3, 1, t(2025, 1, 11)),
+        _invoice(6, None, 2, 1, t(2025, 1, 4)),
+        _invoice(7, 13, 2, 1, t(2024, 12, 20)),
+    ]
+    got = dict(daily_active_cohort_size(_tables(spark, invoices).invoice, "2025-01-01", "2025-02-20").collect())
+    for offset in range(51):
+        day = dt.date(2025, 1, 1) + dt.timedelta(days=offset)
+        active = {
+            payer
+            for _, payer, _, _, status, _, _, _, _, created in invoices
+            if payer is not None
+            and created.date() <= day
+            and created.date() >= day - dt.timedelta(days=30 if status == 2 else 7)
+        }
+        assert got[day] == len(active), day
