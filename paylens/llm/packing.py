@@ -19,6 +19,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class WordIds(dict):
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        unseen = list(set().union(*texts) - self.keys())
+        unseen = list(filterfalse(self.__contains__, set().union(*texts)))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in unseen], add_special_tokens=False)
         self.update(zip(unseen, [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]))
 

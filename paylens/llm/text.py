@@ -48,3 +48,17 @@ def windows(items: Column, length: int) -> Column:
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a stable split into folds. A NULL id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple]:
+    """About ``rows`` (text, label) pairs to fit a classifier on, chosen by a hash of the document id.
+
+    All labelled rows are taken when there are no more than ``rows``.
+    """
+    known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("labelled_id"), F.col(label).alias("label")
+    )
+    total = known.count()
+    chosen = known.filter(F.pmod(F.xxhash64("labelled_id"), F.lit(max(total, 1))) < rows)
+    pairs = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"]).select("text", "label")
+    return sorted((row.text or "", row.label) for row in pairs.collect())
