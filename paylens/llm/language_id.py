@@ -121,32 +121,38 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
 
 @dataclass
 class LanguageModel:
-    """Log-likelihood of letter triples per language, and each language's scripts."""
+    """Log-likelihood of letter triples per language (a row each, the last for unseen ones), and each script's users."""
 
     languages: list[str]
-    triples: dict[str, np.ndarray]
-    unseen: np.ndarray
+    triples: dict[str, int]
+    likelihoods: np.ndarray
     scripts: dict[str, np.ndarray]
     places: dict[bytes, int] = field(default_factory=dict, repr=False)
     table: np.ndarray | None = field(default=None, repr=False)
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """A score per language, then the number of letters."""
-        letters = "".join(LETTERS.findall(word.lower()))
-        if not letters:
-            return np.zeros(len(self.languages) + 1)
-        total = sum((self.triples.get(t, self.unseen) for t in _triples(letters)), np.zeros(len(self.languages)))
-        users = self.scripts.get(script(letters[0]))
-        if users is not None:
-            total = np.where(users, total, total.max() + FOREIGN_SCRIPT)
-        return np.r_[total, len(letters)]
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """A row per word: its score per language, then its number of letters."""
+        letters = ["".join(LETTERS.findall(word.lower())) for word in words]
+        lengths = np.array([len(x) for x in letters], dtype=np.int64)
+        scores = np.zeros((len(words), len(self.languages) + 1))
+        scores[:, -1] = lengths
+        written = np.flatnonzero(lengths)
+        if len(written):
+            unseen = len(self.likelihoods) - 1
+            rows = [self.triples.get(t, unseen) for x in letters for t in _triples(x)]
+            starts = (np.cumsum(lengths) - lengths)[written]
+            total = np.add.reduceat(self.likelihoods[rows], starts)
+            everyone = np.ones(len(self.languages), dtype=bool)
+            users = np.array([self.scripts.get(script(letters[k][0]), everyone) for k in written.tolist()])
+            scores[written, :-1] = np.where(users, total, total.max(axis=1, keepdims=True) + FOREIGN_SCRIPT)
+        return scores
 
     def words(self, texts: list[list[bytes]]) -> np.ndarray:
         """The scores of all words of the texts, in order."""
         if len(self.places) > CACHED_WORDS:
             self.places.clear()
         unseen = list(filterfalse(self.places.__contains__, set().union(*texts)))
-        new = np.array([self.word_scores(word.decode()) for word in unseen]).reshape(-1, len(self.languages) + 1)
+        new = self.score_words([word.decode() for word in unseen])
         start = len(self.places)
         self.places.update(zip(unseen, range(start, start + len(unseen))))
         if self.table is None or len(self.table) < len(self.places):
@@ -200,7 +206,8 @@ def fit(sample: list[tuple[str, str]]) -> LanguageModel | None:
     letters = sum(scripts.values())
     # A language uses a script when at least one word in a thousand is written in it.
     users = {name: uses for name, seen in scripts.items() if (uses := seen >= letters / 1000).any()}
-    return LanguageModel(languages, {t: np.log((c + 0.5) / total) for t, c in counts.items()}, np.log(0.5 / total), users)
+    likelihoods = np.log((np.array([*counts.values(), np.zeros(len(languages))]) + 0.5) / total)
+    return LanguageModel(languages, dict(zip(counts, range(len(counts)))), likelihoods, users)
 
 
 def label_languages(docs: DataFrame, model: LanguageModel | None, at_once: int = 200) -> DataFrame:
