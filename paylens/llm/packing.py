@@ -19,6 +19,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -34,29 +35,54 @@ END_ID = 0
 NEARLY_FULL = 8
 FAN_IN = 8
 PIECES_PER_BLOCK = 200_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+SEPARATOR = "\x01"
+
+
+def encode_words(tokenizer, words: list[str], at_once: int = 1000) -> Iterator[bytes]:
+    """Token ids of each word, as little-endian 32-bit bytes.
+
+    Many words are encoded as one text with a separator between them, which
+    costs far less than one call each; words that hold the separator go alone.
+    """
+    mark = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids[0]
+    groups = [words[first : first + at_once] for first in range(0, len(words), at_once)]
+    alone = [group for group in groups if any(SEPARATOR in word for word in group)]
+    if alone:
+        groups = [part for group in groups for part in ([[word] for word in group] if group in alone else [group])]
+    joined = [f" {SEPARATOR} ".join(group) for group in groups]
+    for group, encoded in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        ids = np.array(encoded.ids, dtype="<u4")
+        marks = np.flatnonzero(ids == mark) if len(group) > 1 else np.array([], dtype=np.int64)
+        data = ids.tobytes()
+        for start, end in zip([0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]):
+            yield data[start:end]
+
+
+def load_tokenizer(tokenizer_json: str):
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 class WordIds(dict):
-    """Token ids of white-space separated words, as little-endian 32-bit bytes.
+    """Token ids of white-space separated words.
 
     The tokenizer never joins text across white space, so a word always has the
     same ids and is encoded once while it stays in this table.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = load_tokenizer(tokenizer_json)
 
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
         unseen = list(filterfalse(self.__contains__, set().union(*texts)))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in unseen], add_special_tokens=False)
-        self.update(zip(unseen, [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]))
+        self.update(zip(unseen, encode_words(self.tokenizer, [word.decode() for word in unseen])))
 
     def documents(self, texts: pa.Array, at_once: int = 256) -> Iterator[bytes]:
         """The ids of each text, end id included."""
@@ -68,6 +94,12 @@ class WordIds(dict):
                 yield b"".join(map(self.__getitem__, tokens)) + end
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One table per Python worker, kept from task to task."""
+    return WordIds(tokenizer_json)
+
+
 def best_fit(sizes: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """The bin of each item: largest items first, each into the fullest bin with room for it."""
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]  # by free space
@@ -154,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACIT
         return pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1, dtype=np.int32)), pieces)
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(shared.value)
+        words = word_ids(shared.value)
         waiting: list[tuple[np.ndarray, pa.StructArray]] = []
         for batch in batches:
             waiting.append(_pieces(batch.column(0), words.documents(batch.column(1)), capacity))
