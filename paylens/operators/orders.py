@@ -36,7 +36,7 @@ UNIFIED_COLUMNS = (
 )
 
 
-def payin_rows(invoice: DataFrame, with_failure_cause: bool = False) -> DataFrame:
+def payin_rows(invoice: DataFrame, with_failure_cause: bool = False, with_engines: bool = False) -> DataFrame:
     """Pay-ins in the unified shape, before lookups (ids, not names)."""
     columns = [
         F.col("id").alias("order_id"),
@@ -52,6 +52,8 @@ def payin_rows(invoice: DataFrame, with_failure_cause: bool = False) -> DataFram
     ]
     if with_failure_cause:
         columns.append(failure_cause().alias("failed_cause"))
+    if with_engines:
+        columns.append(F.array_compact(F.array("engine_id")).alias("engines"))
     return invoice.select(*columns)
 
 
@@ -59,6 +61,7 @@ def payout_rows(
     withdraw: DataFrame,
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
     with_failure_cause: bool = False,
+    with_engines: bool = False,
 ) -> DataFrame:
     """Pay-outs in the unified shape, before lookups (ids, not names)."""
     columns = [
@@ -75,6 +78,8 @@ def payout_rows(
     ]
     if with_failure_cause:
         columns.append(F.lit(None).cast("string").alias("failed_cause"))
+    if with_engines:
+        columns.append(F.array_distinct(F.array_compact("engine_ids")).alias("engines"))
     return withdraw.select(*columns)
 
 
@@ -82,10 +87,11 @@ def raw_orders(
     tables: Tables,
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
     with_failure_cause: bool = False,
+    with_engines: bool = False,
 ) -> DataFrame:
     """Both order types stacked, with ids but no lookup names and no rows dropped."""
-    return payin_rows(tables.invoice, with_failure_cause).unionByName(
-        payout_rows(tables.withdraw, payout_success_status, with_failure_cause)
+    return payin_rows(tables.invoice, with_failure_cause, with_engines).unionByName(
+        payout_rows(tables.withdraw, payout_success_status, with_failure_cause, with_engines)
     )
 
 
@@ -104,16 +110,18 @@ def unified_orders(
     tables: Tables,
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
     with_failure_cause: bool = False,
+    with_engines: bool = False,
 ) -> DataFrame:
     """Pay-ins and pay-outs in one shape with payer, client and currency names.
 
     ``payout_success_status`` is the pay-out status that counts as a success
     (pay-ins succeed with status 2). With ``with_failure_cause`` a
     ``failed_cause`` column carries the pay-in failure cause (NULL for
-    pay-outs).
+    pay-outs), with ``with_engines`` an ``engines`` column the distinct engines
+    that issued banking details.
     """
-    orders = with_names(raw_orders(tables, payout_success_status, with_failure_cause), tables)
-    extra = ["failed_cause"] if with_failure_cause else []
+    orders = with_names(raw_orders(tables, payout_success_status, with_failure_cause, with_engines), tables)
+    extra = ["failed_cause"] * with_failure_cause + ["engines"] * with_engines
     return orders.select(*UNIFIED_COLUMNS, *extra)
 
 

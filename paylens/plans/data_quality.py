@@ -4,7 +4,7 @@ collide."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions import json
@@ -97,10 +97,15 @@ def order_id_collisions(tables: Tables) -> DataFrame:
     )
 
 
+def _simple_lower(text: Column) -> Column:
+    """Lower case letter by letter: neither a letter's neighbours nor its length in lower case matter."""
+    return F.array_join(F.transform(F.split(text, ""), lambda letter: F.substring(F.lower(letter), 1, 1)), "")
+
+
 def client_name_collisions(client: DataFrame) -> DataFrame:
     """Merchant names held by several client ids, equal up to case and surrounding white space."""
     named = client.where(F.col("name").isNotNull()).select(
-        "id", "name", F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", "")).alias("name_key")
+        "id", "name", _simple_lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", "")).alias("name_key")
     )
     per_name = named.groupBy("name_key", "name").agg(
         F.count_distinct("id").alias("_ids"), F.collect_set("id").alias("_id_set")

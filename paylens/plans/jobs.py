@@ -29,20 +29,27 @@ class ExportMismatchError(RuntimeError):
     """Rows read back from an export differ from the rows written."""
 
 
+def _day_label(as_of) -> str:
+    return dates.to_date(as_of, "as_of").isoformat()
+
+
 def active_payers_refresh(tables: Tables, as_of, snapshot: SnapshotTable) -> DataFrame:
     """Replace the active-payer snapshot with the cohort at ``as_of``; returns the snapshot rows."""
-    snapshot.replace(active_payers(tables.invoice, as_of))
+    snapshot.replace(active_payers(tables.invoice, as_of), label=_day_label(as_of))
     return snapshot.read()
 
 
 def payer_metrics_refresh(
     tables: Tables, as_of, cohort: SnapshotTable, target: SnapshotTable, ticket_scope: str = "week"
 ) -> DataFrame:
-    """Replace the payer dashboard snapshot for the year to ``as_of``, over the cohort snapshot."""
+    """Replace the payer dashboard snapshot for the year to ``as_of``, over the cohort snapshot.
+
+    Raises ``ValueError`` when the cohort was refreshed for another day.
+    """
     start, end = year_to_date(as_of)
-    members = cohort.read()
-    # Counting a Parquet snapshot reads only file footers.
-    target.replace(payer_metrics(tables, members, start, end, ticket_scope, cohort_rows=members.count()))
+    if cohort.label() != _day_label(as_of):
+        raise ValueError(f"the cohort at {cohort.path} is of {cohort.label() or 'no day'}, not of {end}; refresh it first")
+    target.replace(payer_metrics(tables, cohort.read(), start, end, ticket_scope))
     return target.read()
 
 

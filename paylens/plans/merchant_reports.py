@@ -18,7 +18,7 @@ from paylens.functions.failure_causes import SUCCESS_STATUS, failure_cause
 from paylens.functions.json import integer_text
 from paylens.functions.measures import count_where, sum_where, zero_if_null
 from paylens.operators.appeals import orders_with_appeals
-from paylens.operators.orders import PAYIN, orders_in_period
+from paylens.operators.orders import PAYIN, orders_in_period, unified_orders
 from paylens.operators.tickets import REJECT, ticket_outcomes
 from paylens.sources.tables import Tables
 
@@ -40,22 +40,14 @@ DAILY_KEY = ("client_id", "client_name", "currency", "order_type", "processing_d
 SUMMARY_KEY = ("client_id", "currency", "order_type")
 
 
-def client_daily_report(tables: Tables, start, end, payout_success_status: int = 2) -> DataFrame:
-    """Daily merchant report over whole days ``start`` to ``end``.
-
-    Days without orders give no row; a NULL client name is its own group.
-    ``amount_success`` is NULL for a group without successful orders.
-    ``payout_success_status`` is the pay-out status counted as a success.
-    Raises ``ValueError`` for an unreadable date or a start after the end.
-    """
-    start, end = dates.check_period(start, end)
-    orders = orders_in_period(tables, start, end, payout_success_status)
+def _daily_measures(tables: Tables, orders: DataFrame, start, end, payout_success_status: int, *keys: str) -> DataFrame:
+    """The report's measures per ``keys``, client, client name, currency, order type and day."""
     rows = orders_with_appeals(tables, orders=orders, start=start, end=end)
     succeeded = ((F.col("order_type") == PAYIN) & (F.col("status_id") == SUCCESS_STATUS)) | (
         (F.col("order_type") != PAYIN) & (F.col("status_id") == payout_success_status)
     )
     report = rows.groupBy(
-        "client_id", "client_name", "currency", "order_type", dates.day_of("created_at").alias("processing_date")
+        *keys, "client_id", "client_name", "currency", "order_type", dates.day_of("created_at").alias("processing_date")
     ).agg(
         F.count(F.lit(1)).alias("orders_count"),
         count_where(F.col("banking_details_issued")).alias("count_get_engine"),
@@ -66,7 +58,32 @@ def client_daily_report(tables: Tables, start, end, payout_success_status: int =
         count_where(F.col("reason").isNotNull()).alias("count_reject_appeals"),
         *[count_where(F.col("reason") == F.lit(text)).alias(name) for name, text in REPORTED_REASONS],
     )
-    return report.select(*schemas.CLIENT_DAILY_REPORT.fieldNames())
+    return report.select(*keys, *schemas.CLIENT_DAILY_REPORT.fieldNames())
+
+
+def client_daily_report(tables: Tables, start, end, payout_success_status: int = 2) -> DataFrame:
+    """Daily merchant report over whole days ``start`` to ``end``.
+
+    Days without orders give no row; a NULL client name is its own group.
+    ``amount_success`` is NULL for a group without successful orders.
+    ``payout_success_status`` is the pay-out status counted as a success.
+    Raises ``ValueError`` for an unreadable date or a start after the end.
+    """
+    start, end = dates.check_period(start, end)
+    orders = orders_in_period(tables, start, end, payout_success_status)
+    return _daily_measures(tables, orders, start, end, payout_success_status)
+
+
+def client_daily_report_by_engine(tables: Tables, start, end, payout_success_status: int = 2) -> DataFrame:
+    """The daily merchant report for each engine that issued banking details.
+
+    A pay-out counts in full for each of its engines, once even if an engine
+    is listed twice; orders without an engine are left out.
+    """
+    start, end = dates.check_period(start, end)
+    orders = unified_orders(tables, payout_success_status, with_engines=True)
+    orders = orders.where(dates.in_period("created_at", start, end)).withColumn("engine_id", F.explode("engines"))
+    return _daily_measures(tables, orders.drop("engines"), start, end, payout_success_status, "engine_id")
 
 
 def client_period_summary(daily: DataFrame) -> DataFrame:

@@ -74,32 +74,20 @@ def active_payers(
     return payers.groupBy("payer_id").count().where(F.col("count") >= min_orders).select("payer_id")
 
 
-# A cohort of at most this many payers is broadcast to the order scan, so the
-# orders are never shuffled by payer (one payer may hold a large share of
-# them). Larger or uncounted cohorts are semi-joined with a shuffle, where
-# AQE splits a skewed payer's partition.
-COHORT_BROADCAST_MAX_ROWS = 2_000_000
+def _members(cohort: DataFrame) -> DataFrame:
+    return cohort.select(F.col("payer_id").cast("string").alias("payer_id")).where(F.col("payer_id").isNotNull())
 
 
-def _cohort_orders(tables: Tables, cohort: DataFrame, start, end, cohort_rows: int | None = None) -> DataFrame:
-    members = cohort.select(F.col("payer_id").cast("string").alias("payer_id")).where(F.col("payer_id").isNotNull())
-    if cohort_rows is not None and cohort_rows <= COHORT_BROADCAST_MAX_ROWS:
-        members = F.broadcast(members)
-    return orders_in_period(tables, start, end).join(members, "payer_id", "left_semi")
-
-
-def payer_order_stats(
-    tables: Tables, cohort: DataFrame, start, end, ordered: bool = True, cohort_rows: int | None = None
-) -> DataFrame:
+def payer_order_stats(tables: Tables, cohort: DataFrame, start, end, ordered: bool = True) -> DataFrame:
     """Six order measures per payer key and 7-day week, for a cohort within a period.
 
     ``cohort`` is a DataFrame with a ``payer_id`` text column (repeats do not
-    matter); ``cohort_rows``, its row count when known, lets a small cohort
-    be broadcast. ``banking_details_issued_count`` is NULL when no order had
+    matter). Orders are aggregated before they are matched with it, so a payer
+    with very many orders is combined where they are read. ``banking_details_issued_count`` is NULL when no order had
     details issued. With ``ordered`` the rows come most successful first.
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
-    orders = _cohort_orders(tables, cohort, start, end, cohort_rows).withColumn("week", dates.week_index("created_at", start))
+    orders = orders_in_period(tables, start, end).withColumn("week", dates.week_index("created_at", start))
     stats = orders.groupBy(*PAYER_KEY, "week").agg(
         F.count(F.lit(1)).alias("total_orders"),
         count_where(F.col("is_success")).alias("success_orders"),
@@ -108,6 +96,7 @@ def payer_order_stats(
         F.max("created_at").alias("last_order_date"),
         F.min("created_at").alias("first_order_date"),
     )
+    stats = stats.join(_members(cohort), "payer_id", "left_semi")
     return stats.orderBy(F.desc("success_orders")) if ordered else stats
 
 
@@ -170,9 +159,7 @@ def _finish(metrics: DataFrame) -> DataFrame:
     return conversion_rates(kept).select(*METRIC_COLUMNS)
 
 
-def payer_metrics(
-    tables: Tables, cohort: DataFrame, start, end, ticket_scope: str = "week", cohort_rows: int | None = None
-) -> DataFrame:
+def payer_metrics(tables: Tables, cohort: DataFrame, start, end, ticket_scope: str = "week") -> DataFrame:
     """Order, ticket and conversion metrics per cohort payer key over a period.
 
     Rows with a NULL key or without a successful order are left out; clients
@@ -182,7 +169,7 @@ def payer_metrics(
     if ticket_scope not in ("week", "period"):
         raise ValueError(f"ticket_scope must be 'week' or 'period', not {ticket_scope!r}")
     start, end = dates.check_period(start, end, allow_reversed=True)
-    stats = payer_order_stats(tables, cohort, start, end, ordered=False, cohort_rows=cohort_rows)
+    stats = payer_order_stats(tables, cohort, start, end, ordered=False)
     tickets = payer_ticket_stats(tables, start, end)
     order_measures = [
         F.sum("total_orders").alias("total_orders"),
@@ -218,3 +205,9 @@ def year_to_date(as_of) -> tuple[dt.date, dt.date]:
     """1 January of ``as_of``'s year to ``as_of``."""
     day = dates.to_date(as_of, "as_of")
     return dt.date(day.year, 1, 1), day
+
+
+def trailing_period(as_of, days: int = 30) -> tuple[dt.date, dt.date]:
+    """``days`` before ``as_of`` to ``as_of``."""
+    day = dates.to_date(as_of, "as_of")
+    return day - dt.timedelta(days=days), day

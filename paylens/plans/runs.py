@@ -99,6 +99,12 @@ def payer_metrics_period_scope(spark: SparkSession, folder: str) -> DataFrame:
     return payer_dashboard.payer_metrics(t, cohort, *_ytd(), ticket_scope="period")
 
 
+def payer_metrics_trailing_period(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    cohort = payer_dashboard.active_payers(t.invoice, AS_OF)
+    return payer_dashboard.payer_metrics(t, cohort, *payer_dashboard.trailing_period(AS_OF))
+
+
 def active_payers_refresh(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = SnapshotTable(spark, job_folder(spark, "payer_dashboard", folder) + "/top_payers")
     return jobs.active_payers_refresh(_tables(spark, folder), AS_OF, snapshot)
@@ -108,7 +114,7 @@ def payer_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     base = job_folder(spark, "payer_dashboard", folder)
     cohort = SnapshotTable(spark, base + "/top_payers")
     t = _tables(spark, folder)
-    if not cohort.exists():
+    if cohort.label() != AS_OF.isoformat():
         jobs.active_payers_refresh(t, AS_OF, cohort)
     return jobs.payer_metrics_refresh(t, AS_OF, cohort, SnapshotTable(spark, base + "/info_about_payers"))
 
@@ -130,6 +136,10 @@ def client_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return merchant_reports.client_daily_report(_tables(spark, folder), RESEARCH_START, RESEARCH_END)
 
 
+def client_daily_report_by_engine(spark: SparkSession, folder: str) -> DataFrame:
+    return merchant_reports.client_daily_report_by_engine(_tables(spark, folder), RESEARCH_START, RESEARCH_END)
+
+
 def client_daily_report_payout_status4(spark: SparkSession, folder: str) -> DataFrame:
     return merchant_reports.client_daily_report(
         _tables(spark, folder), RESEARCH_START, RESEARCH_END, payout_success_status=orders.PAYOUT_SUCCESS_STATUS

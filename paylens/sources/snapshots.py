@@ -68,7 +68,13 @@ class SnapshotTable:
             raise FileNotFoundError(f"snapshot {self.path} has no committed rows yet")
         return self.spark.read.parquet(f"{self.path}/data/g={generation}")
 
-    def replace(self, df: DataFrame) -> str:
+    def label(self) -> str | None:
+        """What the newest committed contents were labelled with; None without a commit or a label."""
+        records = storage.list_names(self.spark, f"{self.path}/_commits")
+        lines = storage.read_marker(self.spark, f"{self.path}/_commits/{records[-1]}").split("\n") if records else []
+        return lines[1] if len(lines) > 1 else None
+
+    def replace(self, df: DataFrame, label: str | None = None) -> str:
         """Write ``df`` as the new contents and commit it; returns the generation.
 
         The data is written to a fresh folder first; only after that write
@@ -78,7 +84,8 @@ class SnapshotTable:
         observation = Observation(f"rows_{generation}")
         df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path}/data/g={generation}")
         self.last_row_count = observation.get["rows"]
-        storage.write_marker(self.spark, f"{self.path}/_commits/{sequence:08d}-{generation}", str(self.last_row_count))
+        content = str(self.last_row_count) if label is None else f"{self.last_row_count}\n{label}"
+        storage.write_marker(self.spark, f"{self.path}/_commits/{sequence:08d}-{generation}", content)
         return generation
 
 
@@ -94,7 +101,7 @@ class DayPartitionedTable:
     fresh one. Each run is identified by ``run_key`` (for example the job
     name and its parameters).
 
-    A day with no rows in a run leaves that day's partition as it was.
+    A day with no rows in a run becomes empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str, schema: T.StructType | None = None):
@@ -135,30 +142,25 @@ class DayPartitionedTable:
         else:
             sequence, generation = _new_generation(runs)
             storage.write_marker(self.spark, f"{progress}/runs/{sequence:08d}-{generation}")
-        staged_marker = f"{progress}/staged/{generation}"
-        if not storage.exists(self.spark, staged_marker):
-            attempt = f"{self.path}/_staging/{run_key}/{generation}/a={uuid.uuid4().hex[:8]}"
-            df.write.partitionBy(self.day_column).parquet(attempt)
-            staged_days = [n.partition("=")[2] for n in storage.list_names(self.spark, attempt) if "=" in n]
-            storage.write_marker(self.spark, staged_marker, "\n".join([attempt, *staged_days]))
-        attempt, *staged_days = storage.read_marker(self.spark, staged_marker).split("\n")
-        staged = set(staged_days)
         done_folder = f"{progress}/days/{generation}"
         done = set(storage.list_names(self.spark, done_folder))
+        pending = [day for day in sorted(set(days)) if day.isoformat() not in done]
+        # Staged afresh on every call: rows staged before a stop may be older than what other runs committed since.
+        attempt = f"{self.path}/_staging/{run_key}/{generation}/a={uuid.uuid4().hex[:8]}"
+        if pending:
+            df.where(F.col(self.day_column).isin(pending)).write.partitionBy(self.day_column).parquet(attempt)
         written = []
-        for day in sorted(set(days)):
-            name = day.isoformat()
-            if name in done:
-                continue
+        for day in pending:
             if stop_after is not None and len(written) >= stop_after:
                 return written
-            part = f"{self.day_column}={name}"
+            part = f"{self.day_column}={day.isoformat()}"
             source, target = f"{attempt}/{part}", f"{self.path}/{part}"
-            if name in staged and storage.exists(self.spark, source):
-                if storage.exists(self.spark, target):
-                    storage.move(self.spark, target, f"{self.path}/_replaced/{run_key}/{generation}/{part}")
+            if storage.exists(self.spark, target):
+                aside = f"{self.path}/_replaced/{run_key}/{generation}/{uuid.uuid4().hex[:8]}"
+                storage.move(self.spark, target, f"{aside}/{part}")
+            if storage.exists(self.spark, source):
                 storage.move(self.spark, source, target)
-            storage.write_marker(self.spark, f"{done_folder}/{name}")
+            storage.write_marker(self.spark, f"{done_folder}/{day.isoformat()}")
             written.append(day)
         storage.write_marker(self.spark, f"{progress}/finished/{sequence:08d}-{generation}")
         return written

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from data_folder import data_root
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([sys.path[0], os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from paylens.operators.orders import orders_in_period, unified_orders
 from paylens.plans import analytics
 from paylens.sources.tables import Tables

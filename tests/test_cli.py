@@ -1,6 +1,6 @@
 """The command-line jobs run end to end and are repeatable."""
 
-from conftest import data_root
+from data_folder import data_root
 from paylens import cli
 from paylens.sources.snapshots import SnapshotTable
 

@@ -3,7 +3,7 @@ row-at-a-time work and no Cartesian products anywhere."""
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from paylens.plans import runs
 
 PLANNED = [
@@ -52,16 +52,20 @@ def test_lookups_are_broadcast(spark):
     assert "SortMergeJoin" not in plan
 
 
-def test_counted_small_cohort_is_broadcast_to_the_order_scan(spark):
-    from paylens.plans.payer_dashboard import cohort_from_ids, payer_metrics
+def test_orders_are_combined_before_the_cohort_is_matched(spark):
+    from paylens.plans.payer_dashboard import cohort_from_ids, payer_order_stats
     from paylens.sources.tables import Tables
 
     tables = Tables.from_folder(spark, str(data_root() / "sf0.01"))
     cohort = cohort_from_ids(spark, ["4242424", "10000001"])
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(payer_metrics(tables, cohort, "2025-01-01", "2025-08-31", cohort_rows=2))
+        lines = _plan(payer_order_stats(tables, cohort, "2025-01-01", "2025-08-31", ordered=False)).splitlines()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
-    assert semi and all("BroadcastHashJoin" in line for line in semi)
+    semi = next(k for k, line in enumerate(lines) if "LeftSemi" in line)
+    below = lines[semi + 1 : next(k for k, line in enumerate(lines) if k > semi and "Scan" in line)]
+    assert any("HashAggregate" in line and "partial_count" in line for line in below)
+    # Below the first aggregation nothing is shuffled: one payer's orders never meet in one task.
+    first = max(k for k, line in enumerate(below) if "HashAggregate" in line)
+    assert not any("Exchange hashpartitioning" in line for line in below[first:])

@@ -12,7 +12,7 @@ WRITING = {"invoice_ingest", "withdraw_ingest", "ticket_ingest", "appeal_ingest"
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("report", REPORTS)
 def test_report_matches_reference_sql(spark, report, folder_name):
-    from conftest import data_root
+    from data_folder import data_root
 
     folder = str(data_root() / folder_name)
     df = getattr(runs, report)(spark, folder)

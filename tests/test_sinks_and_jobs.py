@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from paylens import schemas
 from paylens.plans import analytics, jobs
 from paylens.plans.jobs import merge_by_key

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_root
+from data_folder import data_root
 from paylens.plans import reference_sql, runs
 
 
