@@ -21,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.text import let, read_table, windows
+from paylens.llm.text import broadcast_if_small, let, read_table, windows
+from paylens.sources.workspace import checkpoint_dir
 
 WINDOW = 5
 PLAIN_WORDS = 3
@@ -86,6 +87,7 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     number, name or unit differs from the item. The benchmark's windows are
     broadcast in blocks of bounded size, each matched against all texts.
     """
+    checkpoint_dir(texts.sparkSession)
     items = _aligned_windows(benchmark.select("item_id", "text").distinct(), "item_id")
     items = items.filter(F.size(F.filter("words", lambda word: ~_is_slot(word))) >= PLAIN_WORDS).checkpoint()
     sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("item_windows"))
@@ -115,7 +117,8 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         .checkpoint()
     )
 
-    suspects = keyed.join(likely.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    wanted = broadcast_if_small(likely.select("text_key").distinct())
+    suspects = keyed.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
     places = _aligned_windows(suspects, "text_key").withColumnsRenamed({"position": "place", "words": "doc_words"})
     pairs = places.join(items, "window").join(likely, ["text_key", "item_id"])
     values = F.filter(
@@ -147,7 +150,7 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with their columns unchanged."""
-    found = contaminated_texts(docs, benchmark).select("text_key").distinct()
+    found = broadcast_if_small(contaminated_texts(docs, benchmark).select("text_key").distinct())
     return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "left_anti")
 
 

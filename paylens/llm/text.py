@@ -62,3 +62,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     chosen = known.filter(F.pmod(F.xxhash64("labelled_id"), F.lit(max(total, 1))) < rows)
     pairs = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"]).select("text", "label")
     return sorted((row.text or "", row.label) for row in pairs.collect())
+
+
+def broadcast_if_small(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``keys``, written to the checkpoint folder and counted, to be broadcast when there are at most ``rows``."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= rows else keys
