@@ -30,15 +30,15 @@ def parsed_tickets(ticket: DataFrame) -> DataFrame:
     ``order_ref`` and ``client_ref`` (the ``orderID`` and ``clientID`` texts)
     and ``has_decline_reason``. The document is parsed once per row.
     """
-    parsed = ticket.withColumn("_info", json.parse("ticket_info"))
+    parsed = ticket.withColumn("_info", json.parse("ticket_info", json.TICKET_FIELDS))
     info = F.col("_info")
     return parsed.select(
         *ticket.columns,
         json.ticket_order_id(info).alias("order_id"),
-        json.text_field(info, "$.orderID").alias("order_ref"),
-        json.text_field(info, "$.clientID").alias("client_ref"),
-        json.ticket_declined(info).alias("has_decline_reason"),
-        info.isNotNull().alias("info_valid"),
+        json.exact_number("ticket_info", "orderID", info["orderID"]).alias("order_ref"),
+        json.exact_number("ticket_info", "clientID", info["clientID"]).alias("client_ref"),
+        info["appealDeclineReasonID"].isNotNull().alias("has_decline_reason"),
+        (info.isNotNull() | json.is_json("ticket_info")).alias("info_valid"),
     )
 
 

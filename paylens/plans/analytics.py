@@ -25,9 +25,20 @@ from paylens.functions.failure_causes import SUCCESS_STATUS, failure_cause
 from paylens.functions.measures import count_where, ratio, sum_where, zero_if_null
 from paylens.operators.appeals import latest_appeal_per_order, orders_with_appeals
 from paylens.operators.orders import PAYIN, PAYOUT, PAYOUT_SUCCESS_STATUS, orders_in_period, status_names, unified_orders
-from paylens.operators.tickets import REJECT, parsed_tickets, per_order, ticket_order_ids, ticket_outcome_rows
+from paylens.operators.tickets import (
+    HANDLED_STATUS,
+    REJECT,
+    latest_ticket_per_order,
+    parsed_tickets,
+    per_order,
+    ticket_order_ids,
+    ticket_outcome_rows,
+)
+from paylens.plans.merchant_reports import REPORTED_REASONS
 from paylens.sources.tables import Tables
 
+FAKE_RECEIPT = dict(REPORTED_REASONS)["reason_fake_receipt"]
+
 
 def _day_range(spark, start: dt.date, end: dt.date, name: str = "day") -> DataFrame:
     """One row per day from ``start`` to ``end`` (a handful of rows per period)."""
@@ -351,12 +362,41 @@ def operator_ticket_load(ticket: DataFrame, start, end) -> DataFrame:
         dates.in_period("created_at", start, end) & F.col("assigned_to").isNotNull() & (F.col("assigned_to") != 0)
     )
     parsed = parsed_tickets(assigned)
-    handled = F.col("status_id") == 4
-    return parsed.groupBy("assigned_to", dates.month_of("created_at").alias("month")).agg(
-        F.count_distinct("id").alias("tickets"),
-        F.count_distinct(F.when(handled, F.col("id"))).alias("handled"),
-        F.count_distinct(F.when(handled & F.col("has_decline_reason"), F.col("id"))).alias("rejected"),
+    handled = F.col("status_id") == HANDLED_STATUS
+    per_ticket = parsed.groupBy("assigned_to", dates.month_of("created_at").alias("month"), "id").agg(
+        count_where(handled).alias("_handled"), count_where(handled & F.col("has_decline_reason")).alias("_rejected")
+    )
+    known = F.col("id").isNotNull()
+    return per_ticket.groupBy("assigned_to", "month").agg(
+        F.count("id").alias("tickets"),
+        count_where(known & (F.col("_handled") > 0)).alias("handled"),
+        count_where(known & (F.col("_rejected") > 0)).alias("rejected"),
+    )
+
+
+def payer_dispute_profile(tables: Tables, start, end) -> DataFrame:
+    """How often the payers of a period's orders dispute them, and how often they are turned down.
+
+    One row per payer with an appealed or ticketed order. Each order counts once
+    however many appeals and tickets it has; its latest of each decides whether
+    the dispute was declined. Tickets count whatever their date.
+    """
+    start, end = dates.check_period(start, end, allow_reversed=True)
+    orders = orders_in_period(tables, start, end).where(F.col("payer_id").isNotNull()).select("order_id", "payer_id")
+    appealed = orders_with_appeals(tables, orders=orders, start=start, end=end)
+    latest = latest_ticket_per_order(tables.ticket).select("order_id", "has_decline_reason")
+    has_ticket = F.col("has_decline_reason").isNotNull()
+    counts = appealed.join(latest, "order_id", "left").groupBy("payer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_where(F.col("has_appeal")).alias("appealed_orders"),
+        count_where(F.col("reason").isNotNull()).alias("declined_appeals"),
+        count_where(F.col("reason") == FAKE_RECEIPT).alias("fake_receipts"),
+        count_where(has_ticket).alias("ticketed_orders"),
+        count_where(F.col("has_decline_reason")).alias("rejected_tickets"),
+        count_where(F.col("has_appeal") | has_ticket).alias("_disputed"),
     )
+    disputed = counts.where(F.col("_disputed") > 0)
+    return disputed.withColumn("dispute_rate", ratio(F.col("_disputed"), F.col("orders"))).drop("_disputed")
 
 
 def appeal_resolution_latency(tables: Tables, start, end) -> DataFrame:
@@ -429,25 +469,18 @@ def client_volume_anomalies(tables: Tables, start, end, baseline_days: int = 28,
     )
 
 
-def approx_distinct_payers_by_client_day(tables: Tables, start, end, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_payers_by_client_day(tables: Tables, start, end, lg_registers: int = 14) -> DataFrame:
     """Estimated distinct payers per client and day.
 
-    Three HyperLogLog++ sketches (``relative_sd`` error each) are kept per
-    group over the payer id salted three ways, which acts as three
-    independent hash functions; the largest estimate is reported. For small
-    groups a sketch can only undercount, when two payers share a register,
-    and all three sketches doing so at once is very unlikely; for large
-    groups the maximum stays within the sketches' error.
+    One HyperLogLog sketch of up to ``2 ** lg_registers`` registers (a relative
+    error below 1% for 14) is kept per group. It lists the few payers of a small
+    group one by one, so such a group takes little memory and is nearly exact.
     """
     orders = unified_orders(tables).where(dates.in_period("created_at", start, end) & F.col("payer_id").isNotNull())
-    payer = F.col("payer_id")
-    sketches = [
-        F.approx_count_distinct(payer, relative_sd),
-        F.approx_count_distinct(F.concat(payer, F.lit("\u0001a")), relative_sd),
-        F.approx_count_distinct(F.concat(F.lit("b\u0001"), payer), relative_sd),
-    ]
+    # Sketches skip empty texts, which are payer ids like any other here.
+    payer = F.concat(F.lit("#"), F.col("payer_id"))
     return orders.groupBy("client_id", dates.day_of("created_at").alias("day")).agg(
-        F.greatest(*sketches).alias("approx_payers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(payer, lg_registers)).alias("approx_payers")
     )
 
 

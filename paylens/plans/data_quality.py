@@ -30,18 +30,21 @@ def invalid_ticket_info_rows(ticket: DataFrame) -> DataFrame:
     ``null`` (``orderID`` is JSON null), ``zero`` (reads as 0) or
     ``not_integer`` (anything else that is no 64-bit integer).
     """
-    rows = ticket.select("id", "ticket_info").distinct().withColumn("_info", json.parse("ticket_info"))
-    info = F.col("_info")
-    raw = F.try_variant_get(info, "$.orderID", "variant")
-    value = json.integer_text(json.text_field(info, "$.orderID"))
-    problem = (
-        F.when(info.isNull(), F.lit("not_json"))
-        .when(raw.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(raw), F.lit("null"))
-        .when(value == 0, F.lit("zero"))
-        .when(value.isNull(), F.lit("not_integer"))
-    )
-    return rows.select("id", "ticket_info", problem.alias("problem")).where(F.col("problem").isNotNull())
+    parsed = parsed_tickets(ticket.select("id", "ticket_info"))
+    named = F.array_contains(F.json_object_keys("ticket_info"), F.lit("orderID"))
+    checks = {
+        "not_json": ~F.col("info_valid"),
+        "null": F.col("order_ref").isNull() & F.coalesce(named, F.lit(False)),
+        "missing": F.col("order_ref").isNull(),
+        "zero": json.integer_text(F.col("order_ref")) == 0,
+        "not_integer": F.col("order_id").isNull(),
+    }
+    number = F.lit(None).cast("int")
+    for position, check in reversed(list(enumerate(checks.values()))):
+        number = F.when(check, F.lit(position)).otherwise(number)
+    # As an aggregate, the number is computed once per row and filtered afterwards.
+    found = parsed.groupBy("id", "ticket_info").agg(F.max(number).alias("_problem")).where(F.col("_problem").isNotNull())
+    return found.select("id", "ticket_info", F.element_at(F.array(*map(F.lit, checks)), F.col("_problem") + 1).alias("problem"))
 
 
 def _order_ids(tables: Tables) -> DataFrame:

@@ -9,7 +9,6 @@ are snapshot tables, so a failed run leaves the previous contents in force.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +16,22 @@ from paylens import schemas
 from paylens.functions import json
 from paylens.operators.tickets import parsed_tickets
 from paylens.sources.snapshots import SnapshotTable
-from paylens.sources.tables import conform
+from paylens.sources.tables import BROADCAST_MAX_ROWS, conform
+from paylens.sources.workspace import checkpoint_dir
+
+
+def raw_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four raw tables of ``folder`` (``<table>.parquet``) as exported."""
+    return {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in LOADS}
 
 
 def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> DataFrame:
-    """``df`` with ``reason``: the first rule a row breaks, or NULL when accepted."""
+    """``df`` with ``reason``: the first rule a row breaks, or NULL when accepted.
+
+    Repeated ids are found first, from the id column alone, and kept as a
+    checkpoint. They are few in a sound export and are then broadcast, so whole
+    rows are not shuffled; beyond the row limit the join shuffles.
+    """
     flagged = df
     if unique_key is not None:
         repeated = (
@@ -31,7 +41,10 @@ def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> Data
             .where(F.col("_n") > 1)
             .select(unique_key, F.lit(True).alias("_repeated"))
         )
-        flagged = df.join(repeated, unique_key, "left")
+        checkpoint_dir(df.sparkSession)
+        repeated = repeated.checkpoint()
+        small = repeated.count() <= BROADCAST_MAX_ROWS
+        flagged = df.join(F.broadcast(repeated) if small else repeated, unique_key, "left")
     reason = None
     for column in required:
         clause = F.col(column).isNull()
@@ -42,18 +55,9 @@ def _reasons(df: DataFrame, required: list[str], unique_key: str | None) -> Data
 
 
 def _split_and_write(flagged: DataFrame, columns: list[str], target: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
-    """Write rejected rows (with their reason) and accepted rows from one pass.
-
-    The flagged rows are persisted for the two writes, so the source is read
-    and the repeated-id shuffle runs once; a lost executor's share is
-    recomputed from the source.
-    """
-    checked = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine.replace(checked.where(F.col("reason").isNotNull()))
-        target.replace(checked.where(F.col("reason").isNull()).select(*columns))
-    finally:
-        checked.unpersist()
+    """Write rejected rows (with their reason), then accepted rows, each in a pass over the source."""
+    quarantine.replace(flagged.where(F.col("reason").isNotNull()))
+    target.replace(flagged.where(F.col("reason").isNull()).select(*columns))
     return target.read()
 
 
@@ -82,11 +86,11 @@ def withdraw_ingest(spark: SparkSession, raw: DataFrame, folder: str) -> DataFra
     quarantined.
     """
     typed = conform(raw, schemas.WITHDRAW, "withdraw")
-    parsed = typed.withColumn("_extra", json.parse("extra"))
+    parsed = typed.withColumn("_extra", json.parse("extra", json.PAYOUT_FIELDS))
     enriched = parsed.select(
         *typed.columns,
-        json.text_field(F.col("_extra"), "$.payerInfo.userID").alias("payer_id"),
-        (F.col("_extra").isNotNull() & F.ltrim(F.col("extra")).startswith("{")).alias("extra_valid"),
+        json.payout_payer(F.col("_extra"), "extra").alias("payer_id"),
+        F.col("_extra").isNotNull().alias("extra_valid"),
     )
     flagged = _reasons(enriched, ["id", "created_at"], "id")
     return _split_and_write(
@@ -107,16 +111,13 @@ def ticket_ingest(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
     parsed = parsed_tickets(typed)
     enriched = parsed.select(*typed.columns, "order_id", "client_ref", "has_decline_reason", "info_valid")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(~F.col("info_valid"), F.lit("unreadable_ticket_info"))
-    checked = enriched.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = enriched.withColumn("reason", reason)
     columns = [*typed.columns, "order_id", "client_ref", "has_decline_reason"]
     target = SnapshotTable(spark, f"{folder}/ticket")
-    try:
-        SnapshotTable(spark, f"{folder}/ticket_quarantine").replace(
-            checked.where(F.col("reason").isNotNull()).select(*typed.columns, "reason")
-        )
-        target.replace(checked.select(*columns))
-    finally:
-        checked.unpersist()
+    SnapshotTable(spark, f"{folder}/ticket_quarantine").replace(
+        checked.where(F.col("reason").isNotNull()).select(*typed.columns, "reason")
+    )
+    target.replace(checked.select(*columns))
     return target.read()
 
 
@@ -133,3 +134,6 @@ def appeal_ingest(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
         SnapshotTable(spark, f"{folder}/appeal"),
         SnapshotTable(spark, f"{folder}/appeal_quarantine"),
     )
+
+
+LOADS = {"invoice": invoice_ingest, "withdraw": withdraw_ingest, "ticket": ticket_ingest, "appeal": appeal_ingest}

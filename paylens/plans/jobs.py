@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from paylens import schemas
 from paylens.functions import dates
+from paylens.plans import ingest
 from paylens.plans.merchant_reports import client_daily_report, client_period_summary, rejected_ticket_causes
 from paylens.plans.payer_dashboard import METRIC_COLUMNS, PAYER_KEY, active_payers, payer_metrics, year_to_date
 from paylens.sources.files import read_csv, same_rows, write_csv
@@ -65,6 +67,28 @@ def payer_dashboard_refresh(spark: SparkSession, tables: Tables, as_of, folder:
     return payer_metrics_refresh(tables, as_of, cohort, target)
 
 
+def warehouse_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], lookups: Tables, as_of, folder: str) -> DataFrame:
+    """Load the four raw sources, then refresh the cohort and dashboard from the typed tables.
+
+    ``raw`` holds ``invoice``, ``withdraw``, ``ticket`` and ``appeal`` as
+    exported, ``lookups`` the client and currency lists. All tables lie under
+    ``folder``. A load that fails ends the run before either snapshot is
+    touched. Returns ``source, rows_read, rows_accepted, rows_quarantined``;
+    quarantined tickets are copies, as every ticket is accepted.
+    """
+    folder = folder.rstrip("/")
+    day = dates.to_date(as_of, "as_of")
+    typed, report = {}, []
+    for source, load in ingest.LOADS.items():
+        typed[source] = load(spark, raw[source], folder)
+        accepted = SnapshotTable(spark, f"{folder}/{source}").row_count()
+        quarantined = SnapshotTable(spark, f"{folder}/{source}_quarantine").row_count()
+        read = accepted if source == "ticket" else accepted + quarantined
+        report.append((source, read, accepted, quarantined))
+    payer_dashboard_refresh(spark, lookups.replace(**typed), day, folder)
+    return spark.createDataFrame(report, "source string, rows_read long, rows_accepted long, rows_quarantined long")
+
+
 def merge_by_key(current: DataFrame | None, result: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
     """Merge ``result`` into ``current`` by key: insert, update, delete absent keys.
 

@@ -15,7 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import appeals, orders, tickets
-from paylens.plans import analytics, data_quality, ingest, jobs, merchant_reports, order_history, payer_dashboard
+from paylens.plans import (
+    analytics,
+    data_quality,
+    ingest,
+    jobs,
+    merchant_reports,
+    order_history,
+    payer_dashboard,
+    timelines,
+)
 from paylens.plans.calendar import (
     AS_OF,
     HISTORY_CLIENT,
@@ -99,6 +108,11 @@ def payer_metrics_period_scope(spark: SparkSession, folder: str) -> DataFrame:
     return payer_dashboard.payer_metrics(t, cohort, *_ytd(), ticket_scope="period")
 
 
+def active_payer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    previous, as_of = payer_dashboard.trailing_period(AS_OF)
+    return timelines.active_payer_changes(_tables(spark, folder).invoice, previous, as_of)
+
+
 def payer_metrics_trailing_period(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     cohort = payer_dashboard.active_payers(t.invoice, AS_OF)
@@ -194,6 +208,10 @@ def order_history_all(spark: SparkSession, folder: str) -> DataFrame:
     return order_history.order_history_all(_tables(spark, folder))
 
 
+def order_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.order_event_log(_tables(spark, folder))
+
+
 # Analytics over the analysis year
 
 
@@ -233,6 +251,18 @@ def weekly_active_payers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.weekly_active_payers(_tables(spark, folder).invoice, YEAR_START, YEAR_END)
 
 
+def client_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.client_daily_balance(_tables(spark, folder))
+
+
+def failed_payin_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.failed_payin_recovery(_tables(spark, folder).invoice, YEAR_START, YEAR_END)
+
+
+def payer_dispute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_dispute_profile(_tables(spark, folder), YEAR_START, YEAR_END)
+
+
 def payer_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.payer_monthly_retention(_tables(spark, folder).invoice)
 
@@ -323,6 +353,11 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_folder(spark, "warehouse", folder)
+    return jobs.warehouse_refresh(spark, ingest.raw_sources(spark, folder), _tables(spark, folder), AS_OF, out)
+
+
 def invoice_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.invoice_ingest(spark, _raw(spark, folder, "invoice"), job_folder(spark, "ingest", folder))
 

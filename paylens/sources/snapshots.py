@@ -68,10 +68,18 @@ class SnapshotTable:
             raise FileNotFoundError(f"snapshot {self.path} has no committed rows yet")
         return self.spark.read.parquet(f"{self.path}/data/g={generation}")
 
+    def _commit_lines(self) -> list[str]:
+        records = storage.list_names(self.spark, f"{self.path}/_commits")
+        return storage.read_marker(self.spark, f"{self.path}/_commits/{records[-1]}").split("\n") if records else []
+
+    def row_count(self) -> int:
+        """Rows of the newest committed contents, as counted while writing; 0 without a commit."""
+        lines = self._commit_lines()
+        return int(lines[0]) if lines else 0
+
     def label(self) -> str | None:
         """What the newest committed contents were labelled with; None without a commit or a label."""
-        records = storage.list_names(self.spark, f"{self.path}/_commits")
-        lines = storage.read_marker(self.spark, f"{self.path}/_commits/{records[-1]}").split("\n") if records else []
+        lines = self._commit_lines()
         return lines[1] if len(lines) > 1 else None
 
     def replace(self, df: DataFrame, label: str | None = None) -> str:

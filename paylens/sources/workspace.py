@@ -1,8 +1,8 @@
 """Where jobs keep their tables and checkpoints.
 
 Jobs write under the folder the session names in ``spark.checkpoint.dir``,
-which on a cluster is shared storage every executor can reach. When the
-session names none, one is set under the SQL warehouse folder.
+which on a cluster is shared storage every executor can reach. A local
+session that names none gets one under its SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set under the warehouse when unset."""
+    """The session's shared checkpoint folder.
+
+    When unset, a local session gets one under the warehouse; on a cluster that
+    folder might be a machine's own, so ``ValueError`` is raised.
+    """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if configured:
@@ -25,6 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds one folder per application below the named one.
         return posixpath.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     base = warehouse + "/_paylens_checkpoints"
     sc.setCheckpointDir(base)

@@ -9,32 +9,7 @@ from paylens import schemas
 from paylens.plans import data_quality, jobs, merchant_reports, payer_dashboard
 from paylens.sources.files import read_csv, write_csv
 from paylens.sources.snapshots import SnapshotTable
-from paylens.sources.tables import Tables
-
-DAY = dt.datetime(2025, 6, 10, 12)
-
-
-def payin(id, payer=7, client=1, status=2, amount="10.00000", engine=5, at=DAY):
-    return (id, payer, client, 1, status, Decimal(amount), engine, None, None, at)
-
-
-def payout(id, engines, status=2, amount="4.00000", at=DAY):
-    return (id, '{"payerInfo":{"userID":"7"}}', 1, 1, status, Decimal(amount), engines, at)
-
-
-def make_tables(spark, invoices=(), withdrawals=(), appeals=()):
-    frame = spark.createDataFrame
-    return Tables.from_frames(
-        {
-            "invoice": frame(list(invoices), schemas.INVOICE),
-            "withdraw": frame(list(withdrawals), schemas.WITHDRAW),
-            "ticket": frame([], schemas.TICKET),
-            "appeal": frame(list(appeals), schemas.APPEAL),
-            "client": frame([(1, "Shop")], "id bigint, name string"),
-            "currency_list": frame([(1, "EUR")], "id int, system_name string"),
-            "appeal_decline_reason_list": frame([(2, "Поддельный чек")], "id int, display_name string"),
-        }
-    )
+from small_tables import DAY, make_tables, payin, payout
 
 
 def test_daily_report_and_its_engines(spark):
@@ -109,3 +84,24 @@ def test_names_match_letter_by_letter(spark):
     clients = [(1, "ΟΔΟΣ"), (2, " οδοσ"), (3, "İx"), (4, "ix"), (5, "other")]
     found = data_quality.client_name_collisions(spark.createDataFrame(clients, "id bigint, name string"))
     assert {tuple(row.client_ids) for row in found.collect()} == {(1, 2), (3, 4)}
+
+
+def test_warehouse_refresh_reports_each_load(spark, scratch_dir):
+    tables = make_tables(
+        spark,
+        [payin(1), payin(2), payin(2), payin(3, at=None)],
+        [payout(4, None)],
+        tickets=[(20, '{"orderID":1}', 4, 1, DAY), (20, '{"orderID":1}', 4, 1, DAY), (21, "no document", 4, 1, DAY)],
+    )
+    raw = {name: tables.table(name) for name in ("invoice", "withdraw", "ticket", "appeal")}
+    expected = {("invoice", 4, 1, 3), ("withdraw", 1, 1, 0), ("ticket", 3, 3, 1), ("appeal", 0, 0, 0)}
+    for _ in range(2):
+        report = jobs.warehouse_refresh(spark, raw, tables, "2025-06-10", scratch_dir)
+        assert {tuple(row) for row in report.collect()} == expected
+        dashboard = SnapshotTable(spark, f"{scratch_dir}/info_about_payers").read()
+        assert [(r.payer_id, r.order_type, r.total_orders, r.tickets_count) for r in dashboard.collect()] == [
+            ("7", "payin", 1, 1)
+        ]
+    with pytest.raises(Exception):
+        jobs.warehouse_refresh(spark, {**raw, "appeal": raw["appeal"].drop("id")}, tables, "2025-06-11", scratch_dir)
+    assert SnapshotTable(spark, f"{scratch_dir}/top_payers").label() == "2025-06-10"
