@@ -765,3 +765,90 @@ BY_REPORT.update(
         "active_payers_refresh": ACTIVE_PAYERS,
     }
 )
+
+# Changes, balances and timelines.
+
+
+def _active_on(days_before: int) -> str:
+    day = f"({_ts(AS_OF)} - INTERVAL {days_before} DAY)"
+    return (
+        f"created_at < {day} + INTERVAL 1 DAY AND ((status_id = 2 AND created_at >= {day} - INTERVAL 30 DAY)"
+        f" OR created_at >= {day} - INTERVAL 7 DAY)"
+    )
+
+
+ACTIVE_PAYER_CHANGES = f"""
+SELECT CAST(payer_id AS VARCHAR) AS payer_id, CASE WHEN is_active THEN 'joined' ELSE 'left' END AS change,
+       last_payin_at, last_success_at
+FROM (
+    SELECT payer_id, COALESCE(bool_or({_active_on(30)}), FALSE) AS was_active,
+           COALESCE(bool_or({_active_on(0)}), FALSE) AS is_active,
+           MAX(created_at) AS last_payin_at, MAX(created_at) FILTER (WHERE status_id = 2) AS last_success_at
+    FROM invoice WHERE payer_id IS NOT NULL AND created_at < {_ts(AS_OF)} + INTERVAL 1 DAY GROUP BY payer_id
+) WHERE was_active <> is_active"""
+
+CLIENT_DAILY_BALANCE = f"""{_with(UNIFIED)}
+SELECT client_id, currency, day, payin_amount, payout_amount,
+       CAST(SUM(payin_amount - payout_amount) OVER (PARTITION BY client_id, currency ORDER BY day) AS DECIMAL(38,5)) AS balance
+FROM (
+    SELECT client_id, currency, CAST(created_at AS DATE) AS day,
+           CAST(COALESCE(SUM(amount) FILTER (WHERE order_type = 'payin'), 0) AS DECIMAL(28,5)) AS payin_amount,
+           CAST(COALESCE(SUM(amount) FILTER (WHERE order_type = 'payout'), 0) AS DECIMAL(28,5)) AS payout_amount
+    FROM u WHERE is_success AND amount IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
+)"""
+
+FAILED_PAYIN_RECOVERY = f"""
+WITH failed AS (
+    SELECT payer_id, client_id, created_at, {_failure_cause_sql()} AS failed_cause
+    FROM invoice WHERE {_YEAR} AND payer_id IS NOT NULL AND client_id IS NOT NULL
+), waits AS (
+    SELECT f.client_id, f.failed_cause, epoch_us(s.created_at) - epoch_us(f.created_at) AS waited
+    FROM (SELECT * FROM failed WHERE failed_cause <> 'not failed') f
+    ASOF LEFT JOIN (SELECT payer_id, client_id, created_at FROM invoice WHERE status_id = 2) s
+    ON f.payer_id = s.payer_id AND f.client_id = s.client_id AND f.created_at < s.created_at
+), counts AS (
+    SELECT client_id, failed_cause, COUNT(*) AS failed_payins,
+           COUNT(*) FILTER (WHERE waited <= 86400000000) AS recovered_payins,
+           AVG(waited) FILTER (WHERE waited <= 86400000000) / 60000000 AS avg_minutes
+    FROM waits GROUP BY ALL
+)
+SELECT client_id, failed_cause, failed_payins, recovered_payins,
+       recovered_payins / failed_payins AS recovery_rate, avg_minutes FROM counts"""
+
+ORDER_EVENT_LOG = f"""{_with(TICKETS)}, orders AS (
+    SELECT id, 'payin' AS order_type, created_at FROM invoice UNION ALL SELECT id, 'payout', created_at FROM withdraw
+), events AS (
+    SELECT id AS order_id, order_type, 1 AS kind, 'order_created' AS event, id AS record_id, created_at AS event_at FROM orders
+    UNION
+    SELECT o.id, order_type, 2, 'appeal_created', a.id, a.created_at FROM orders o JOIN appeal a ON a.order_id = o.id
+    UNION
+    SELECT o.id, order_type, 3, 'appeal_updated', a.id, a.updated_at FROM orders o JOIN appeal a ON a.order_id = o.id
+    UNION
+    SELECT o.id, order_type, 4, 'ticket_created', t.id, t.created_at FROM orders o JOIN t_ref t ON t.order_id = o.id
+)
+SELECT order_id, order_type,
+       row_number() OVER (PARTITION BY order_id, order_type ORDER BY event_at, kind, record_id NULLS FIRST) AS event_no,
+       event, record_id, event_at
+FROM events WHERE order_id IS NOT NULL AND event_at IS NOT NULL"""
+
+PAYER_DISPUTE_PROFILE = f"""{_with(UNIFIED, LATEST_APPEAL, ORDERS_WITH_APPEALS, TICKETS, LATEST_TICKET)}, disputes AS (
+    SELECT o.payer_id, o.has_appeal, o.reason, t.order_id IS NOT NULL AS has_ticket, t.has_decline_reason
+    FROM owa o LEFT JOIN t_latest t ON t.order_id = o.order_id
+    WHERE o.payer_id IS NOT NULL AND {_period('o.created_at', YEAR_START, YEAR_END)}
+)
+SELECT payer_id, COUNT(*) AS orders, COUNT(*) FILTER (WHERE has_appeal) AS appealed_orders,
+       COUNT(reason) AS declined_appeals, COUNT(*) FILTER (WHERE reason = 'Поддельный чек') AS fake_receipts,
+       COUNT(*) FILTER (WHERE has_ticket) AS ticketed_orders,
+       COUNT(*) FILTER (WHERE has_decline_reason) AS rejected_tickets,
+       COUNT(*) FILTER (WHERE has_appeal OR has_ticket) / COUNT(*) AS dispute_rate
+FROM disputes GROUP BY payer_id HAVING COUNT(*) FILTER (WHERE has_appeal OR has_ticket) > 0"""
+
+BY_REPORT.update(
+    {
+        "active_payer_changes": ACTIVE_PAYER_CHANGES,
+        "client_daily_balance": CLIENT_DAILY_BALANCE,
+        "failed_payin_recovery": FAILED_PAYIN_RECOVERY,
+        "order_event_log": ORDER_EVENT_LOG,
+        "payer_dispute_profile": PAYER_DISPUTE_PROFILE,
+    }
+)
