@@ -4,9 +4,10 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders, punctuation goes and letters are lower-cased. Windows of five
 template words are matched by hash. In documents that share enough windows
 with a benchmark item the values behind the placeholders are then compared:
-along one alignment every value of the item must always stand for the same
-value of the document. A document contains an item when at least 80% of the
-item's windows are found this way.
+along one alignment every value of the item should always stand for the same
+value of the document. Windows with a value that stands for another than most
+often do not count. A document contains an item when at least 80% of the item's
+windows are found this way.
 
 Items of fewer than five words, or without a window of at least three plain
 words, have nothing to match and are never found. NULL and empty texts contain
@@ -48,6 +49,11 @@ def _plain(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, rf"[^\p{{L}}\s{NAME}{NUMBER}{UNIT}]+", ""))
 
 
+def _value(word: Column) -> Column:
+    """The word without punctuation around it, in lower case."""
+    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+
+
 def template_words(text: Column) -> Column:
     return F.array_remove(F.split(_plain(_marked(F.coalesce(text, F.lit("")))), r"\s+"), "")
 
@@ -56,7 +62,7 @@ def _aligned_windows(texts: DataFrame, key: str) -> DataFrame:
     """(key, window hash, position, placeholders with their values) of every window of few texts."""
     text = F.coalesce("text", F.lit(""))
     paired = F.arrays_zip(
-        F.transform(F.split(_marked(text), r"\s"), _plain).alias("t"), F.split(text, r"\s").alias("v")
+        F.transform(F.split(_marked(text), r"\s"), _plain).alias("t"), F.transform(F.split(text, r"\s"), _value).alias("v")
     )
     words = F.filter(paired, lambda word: word["t"] != "")
 
@@ -68,7 +74,9 @@ def _aligned_windows(texts: DataFrame, key: str) -> DataFrame:
                 lambda h, i: F.struct(
                     h.alias("window"),
                     i.alias("position"),
-                    F.slice(word, i + 1, WINDOW).alias("words"),
+                    F.transform(
+                        F.slice(word, i + 1, WINDOW), lambda x, k: F.struct(x["t"].alias("t"), x["v"].alias("v"), (i + k).alias("at"))
+                    ).alias("words"),
                 ),
             ),
         )
@@ -80,6 +88,39 @@ def _is_slot(word: Column) -> Column:
     return word["t"].rlike(f"[{NAME}{NUMBER}{UNIT}]")
 
 
+def _consistent(windows_found: Column) -> Column:
+    """The windows of one alignment whose values all stand for what they stand for most often; on a tie, for themselves."""
+
+    def without_rare(values: Column) -> Column:
+        def votes(pairs: Column) -> Column:
+            return F.transform(
+                pairs,
+                lambda pair: F.struct(
+                    F.size(F.filter(values, lambda x: (x["item"] == pair["item"]) & (x["doc"] == pair["doc"]))).alias("n"),
+                    (pair["item"] == pair["doc"]).alias("same"),
+                    pair["doc"].alias("doc"),
+                    pair["item"].alias("item"),
+                ),
+            )
+
+        def outvoted(counted: Column) -> Column:
+            return F.filter(counted, lambda a: F.exists(counted, lambda b: (a["item"] == b["item"]) & (a < b)))
+
+        pairs = F.array_distinct(F.transform(values, lambda x: F.struct(x["item"].alias("item"), x["doc"].alias("doc"))))
+        return let(
+            let(let(pairs, votes), outvoted),
+            lambda rare: F.filter(
+                windows_found,
+                lambda window: ~F.exists(
+                    window["values"],
+                    lambda x: F.exists(rare, lambda y: (x["item"] == y["item"]) & (x["doc"] == y["doc"])),
+                ),
+            ),
+        )
+
+    return let(F.array_distinct(F.flatten(F.transform(windows_found, lambda x: x["values"]))), without_rare)
+
+
 def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(text_key, item_id, share, changed_values) for every distinct text and benchmark item it contains.
 
@@ -123,22 +164,19 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = places.join(items, "window").join(likely, ["text_key", "item_id"])
     values = F.filter(
         F.zip_with(
-            "words", "doc_words", lambda a, b: F.struct(a["t"].alias("t"), a["v"].alias("item"), b["v"].alias("doc"))
+            "words", "doc_words", lambda a, b: F.struct(a["t"].alias("t"), a["at"].alias("at"), a["v"].alias("item"), b["v"].alias("doc"))
         ),
         _is_slot,
     )
     aligned = pairs.groupBy("text_key", "item_id", (F.col("place") - F.col("position")).alias("shift")).agg(
-        F.collect_set("position").alias("positions"),
-        F.array_distinct(F.flatten(F.collect_list(values))).alias("values"),
+        F.collect_set(F.struct("position", values.alias("values"))).alias("found")
     )
-    consistent = F.size(F.array_distinct(F.transform("values", lambda x: x["item"]))) == F.size("values")
     return (
-        aligned.filter(consistent)
-        .select(
+        aligned.select(
             "text_key",
             "item_id",
-            F.exists("values", lambda x: x["item"] != x["doc"]).alias("changed"),
-            F.explode("positions").alias("position"),
+            F.exists("found", lambda x: F.exists(x["values"], lambda y: y["item"] != y["doc"])).alias("changed"),
+            F.explode(F.transform(_consistent(F.col("found")), lambda x: x["position"])).alias("position"),
         )
         .groupBy("text_key", "item_id")
         .agg(F.countDistinct("position").alias("matched"), F.min("changed").alias("changed_values"))

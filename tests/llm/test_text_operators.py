@@ -99,6 +99,14 @@ def test_benchmark_passages_are_found_with_other_values(spark):
     assert decontamination.drop_contaminated(docs(spark, []), bench).count() == 0
 
 
+def test_one_differing_value_discounts_only_its_own_windows(spark):
+    long = f"{prose(20)} 12 {prose(20, 1)} 12 {prose(20, 2)}"
+    bench = spark.createDataFrame([(1, long), (2, "What is 12 times 12")], "item_id bigint, text string")
+    texts = [long.replace("12", "13", 1), f"{prose(9)}. What is 12 times 12?", "What is 12 times 13?"]
+    found = decontamination.contaminated_texts(docs(spark, texts), bench)
+    assert sorted((r.item_id, r.changed_values) for r in found.collect()) == [(1, True), (2, False)]
+
+
 def test_surrogates_keep_kind_identity_and_everything_else(spark):
     texts = [
         "Ask Mrs. Anna Smith or Mr Smith at anna.smith@corp.example.org or +1 (523) 555-1055.",
