@@ -2,17 +2,19 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders, punctuation goes and letters are lower-cased. Windows of five
-template words are matched by hash. In documents that share enough windows
-with a benchmark item the values behind the placeholders are then compared:
-along one alignment every value of the item should always stand for the same
-value of the document. Windows with a value that stands for another than most
-often do not count. A document contains an item when at least 80% of the item's
-windows are found this way.
-
-Items of fewer than five words, or without a window of at least three plain
-words, have nothing to match and are never found. NULL and empty texts contain
-nothing. A text is judged by its content alone, so repeated rows share one
-verdict and ids may be missing.
+template words are matched by hash, and so are the same windows with their
+values left in, which finds copies whose capitals or line breaks hide the names.
+In documents that share enough windows with a benchmark item the values are then
+compared: along one alignment every value of the item should always stand for
+the same value of the document. Windows with a value that stands for another
+than most often do not count. A document contains an item when at least 80% of
+the item's windows are found this way, either of all or of those with at least
+three plain words; with fewer, only the values tell a window from others.
+
+In scripts written without spaces every letter is a word. Items of two to four
+words are one window and found word for word. An item of one word is no passage
+and never found. NULL and empty texts contain nothing. A text is judged by its
+content alone, so repeated rows share one verdict and ids may be missing.
 """
 
 from __future__ import annotations
@@ -36,6 +38,13 @@ UNITS = (
     "km|cm|mm|m|miles?|mi|feet|ft|inch(?:es)?|kg|g|mg|pounds?|lbs?|tons?|l|ml|litres?|liters?|gallons?"
     "|seconds?|minutes?|hours?|days?|weeks?|months?|years?|euros?|dollars?|cents?|percent"
 )
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _spaced(text: Column) -> Column:
+    """The text with spaces around letters of scripts that are written without; empty for NULL."""
+    foreign = (F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED)
+    return F.when(foreign, F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.coalesce(text, F.lit("")))
 
 
 def _marked(text: Column) -> Column:
@@ -49,39 +58,66 @@ def _plain(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, rf"[^\p{{L}}\s{NAME}{NUMBER}{UNIT}]+", ""))
 
 
-def _value(word: Column) -> Column:
-    """The word without punctuation around it, in lower case."""
-    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+def _values(text: Column) -> Column:
+    """The text in lower case, with punctuation only inside numbers; as many words stay as in the template."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\d\s.,:]+|[.,:](?!\d)|(?<!\d)[.,:]", ""))
 
 
-def template_words(text: Column) -> Column:
-    return F.array_remove(F.split(_plain(_marked(F.coalesce(text, F.lit("")))), r"\s+"), "")
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"\s+"), "")
 
 
-def _aligned_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, window hash, position, placeholders with their values) of every window of few texts."""
-    text = F.coalesce("text", F.lit(""))
-    paired = F.arrays_zip(
-        F.transform(F.split(_marked(text), r"\s"), _plain).alias("t"), F.transform(F.split(text, r"\s"), _value).alias("v")
+def _hashes(text: Column, short: list[int]) -> Column:
+    """Hashes of a text's windows, as templates and with their values, and of its runs of the ``short`` lengths."""
+    return let(
+        _spaced(text),
+        lambda spaced: F.concat(
+            let(_words(_plain(_marked(spaced))), lambda t: windows(t, WINDOW)),
+            let(_words(_values(spaced)), lambda v: F.concat(*(windows(v, length) for length in [WINDOW, *short]))),
+        ),
+    )
+
+
+def _aligned_windows(texts: DataFrame, key: str, short: list[int] | None = None) -> DataFrame:
+    """(key, window hash, position, words, whether enough of them are plain) of every window of few texts.
+
+    A word has its template, its value and its place. Windows with placeholders
+    have two hashes and rows. Without ``short`` lengths, texts shorter than a
+    window are one window.
+    """
+    text = _spaced(F.col("text"))
+    paired = let(
+        text,
+        lambda x: F.arrays_zip(
+            F.transform(F.split(_marked(x), r"\s"), _plain).alias("t"), F.transform(F.split(x, r"\s"), _values).alias("v")
+        ),
+    )
+    words = F.transform(
+        F.filter(paired, lambda word: word["t"] != ""),
+        lambda word, i: F.struct(word["t"].alias("t"), word["v"].alias("v"), i.alias("at")),
     )
-    words = F.filter(paired, lambda word: word["t"] != "")
 
     def cut(word: Column) -> Column:
-        return let(
-            F.transform(word, lambda x: x["t"]),
-            lambda t: F.transform(
-                windows(t, WINDOW),
-                lambda h, i: F.struct(
-                    h.alias("window"),
-                    i.alias("position"),
-                    F.transform(
-                        F.slice(word, i + 1, WINDOW), lambda x, k: F.struct(x["t"].alias("t"), x["v"].alias("v"), (i + k).alias("at"))
-                    ).alias("words"),
+        def rows(part: str, length: int) -> Column:
+            return let(
+                F.transform(word, lambda x: x[part]),
+                lambda items: F.transform(
+                    windows(items, length),
+                    lambda h, i: F.struct(
+                        h.alias("window"), i.alias("position"), F.slice(word, i + 1, length).alias("words")
+                    ),
                 ),
-            ),
-        )
+            )
+
+        if short is None:
+            less = [F.when(F.size(word) == n, rows("v", n)).otherwise(F.slice(rows("v", n), 1, 0)) for n in range(2, WINDOW)]
+        else:
+            less = [rows("v", n) for n in short]
+        return F.concat(rows("t", WINDOW), rows("v", WINDOW), *less)
 
-    return texts.select(key, F.explode(let(words, cut)).alias("w")).select(key, "w.*")
+    plain = F.size(F.filter("words", lambda word: ~_is_slot(word))) >= PLAIN_WORDS
+    found = texts.select(key, F.explode(let(words, cut)).alias("w")).select(key, "w.*")
+    return found.withColumn("plain", plain & (F.size("words") == WINDOW))
 
 
 def _is_slot(word: Column) -> Column:
@@ -130,8 +166,16 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     checkpoint_dir(texts.sparkSession)
     items = _aligned_windows(benchmark.select("item_id", "text").distinct(), "item_id")
-    items = items.filter(F.size(F.filter("words", lambda word: ~_is_slot(word))) >= PLAIN_WORDS).checkpoint()
-    sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("item_windows"))
+    items = items.filter(F.col("plain") | (F.col("window") == F.xxhash64(F.transform("words", lambda word: word["v"]))))
+    items = items.dropDuplicates(["item_id", "window", "position"]).checkpoint()
+    sizes = (
+        items.select("item_id", "position", "plain")
+        .distinct()
+        .groupBy("item_id")
+        .agg(F.count("*").alias("item_windows"), F.count_if("plain").alias("plain_windows"))
+    )
+    lengths = items.select(F.size("words").alias("n")).distinct().filter(F.col("n") < WINDOW).collect()
+    short = sorted(row.n for row in lengths)
     hashes = items.select("window").distinct().checkpoint()
     blocks = max(1, math.ceil(hashes.count() / WINDOWS_AT_ONCE))
 
@@ -140,27 +184,30 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         wanted = F.broadcast(hashes.filter(F.pmod("window", F.lit(blocks)) == block))
         hits = (
-            keyed.select("text_key", F.explode(let(template_words(F.col("text")), lambda t: windows(t, WINDOW))).alias("window"))
+            keyed.select("text_key", F.explode(_hashes(F.col("text"), short)).alias("window"))
             .join(wanted, "window")
             .distinct()
         )
         found = hits if found is None else found.unionByName(hits)
     found = found.checkpoint()
 
-    shared = found.join(items.select("window", "item_id", "position").distinct(), "window")
-    enough = F.col("matched") >= MIN_SHARE * F.col("item_windows")
+    shared = found.join(items, "window").select("text_key", "item_id", "position", "plain").distinct()
+    share = F.greatest(F.col("matched") / F.col("item_windows"), F.try_divide("matched_plain", "plain_windows"))
+    matched = (F.count("*").alias("matched"), F.count_if("plain").alias("matched_plain"))
     likely = (
         shared.groupBy("text_key", "item_id")
-        .agg(F.countDistinct("position").alias("matched"))
+        .agg(*matched)
         .join(sizes, "item_id")
-        .filter(enough)
+        .filter(share >= MIN_SHARE)
         .select("text_key", "item_id")
         .checkpoint()
     )
 
     wanted = broadcast_if_small(likely.select("text_key").distinct())
     suspects = keyed.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-    places = _aligned_windows(suspects, "text_key").withColumnsRenamed({"position": "place", "words": "doc_words"})
+    places = _aligned_windows(suspects, "text_key", short).select(
+        "text_key", "window", F.col("position").alias("place"), F.col("words").alias("doc_words")
+    )
     pairs = places.join(items, "window").join(likely, ["text_key", "item_id"])
     values = F.filter(
         F.zip_with(
@@ -169,20 +216,22 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         _is_slot,
     )
     aligned = pairs.groupBy("text_key", "item_id", (F.col("place") - F.col("position")).alias("shift")).agg(
-        F.collect_set(F.struct("position", values.alias("values"))).alias("found")
+        F.collect_set(F.struct("position", "plain", values.alias("values"))).alias("found")
     )
     return (
         aligned.select(
             "text_key",
             "item_id",
             F.exists("found", lambda x: F.exists(x["values"], lambda y: y["item"] != y["doc"])).alias("changed"),
-            F.explode(F.transform(_consistent(F.col("found")), lambda x: x["position"])).alias("position"),
+            F.explode(_consistent(F.col("found"))).alias("window"),
         )
+        .groupBy("text_key", "item_id", "window.position", "window.plain")
+        .agg(F.min("changed").alias("changed"))
         .groupBy("text_key", "item_id")
-        .agg(F.countDistinct("position").alias("matched"), F.min("changed").alias("changed_values"))
+        .agg(*matched, F.min("changed").alias("changed_values"))
         .join(sizes, "item_id")
-        .filter(enough)
-        .select("text_key", "item_id", (F.col("matched") / F.col("item_windows")).alias("share"), "changed_values")
+        .select("text_key", "item_id", share.alias("share"), "changed_values")
+        .filter(F.col("share") >= MIN_SHARE)
     )
 
 

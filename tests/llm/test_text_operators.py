@@ -107,6 +107,28 @@ def test_one_differing_value_discounts_only_its_own_windows(spark):
     assert sorted((r.item_id, r.changed_values) for r in found.collect()) == [(1, True), (2, False)]
 
 
+def test_verbatim_copies_are_found_in_any_case_and_script(spark):
+    items = [
+        "in the town of Anna Berg and Otto Krug the sons of Karl Lang met with Emma Wolf in Bonn",
+        "12 14 19 23 31 44 58 61",
+        "这个城市有多少人住在河边的房子里",
+        "name three rivers",
+        "river",
+    ]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    texts = [
+        items[0].lower(),
+        items[0].upper(),
+        items[0].replace(" ", "\n"),
+        f"{prose(9)} {items[1]}, {prose(5)}",
+        f"你好。{items[2]}?",
+        "Name three rivers!",
+        "a river and three names",
+    ]
+    found = decontamination.contaminated_texts(docs(spark, texts), bench)
+    assert sorted(r.item_id for r in found.collect()) == [0, 0, 0, 1, 2, 3]
+
+
 def test_surrogates_keep_kind_identity_and_everything_else(spark):
     texts = [
         "Ask Mrs. Anna Smith or Mr Smith at anna.smith@corp.example.org or +1 (523) 555-1055.",
