@@ -118,20 +118,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of a document with a smaller id.
+    """One row of each group of near duplicates: the one with the smallest id.
 
-    A repeated id keeps one of its rows. Rows without an id cannot be told
-    apart and stay.
+    Rows are told apart by id and text, so an id with two different texts keeps
+    both. Rows without an id come after all others.
     """
-    found = near_duplicates(docs).checkpoint()
-    several = found.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+    row_key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"))
+    found = near_duplicates(docs.select(row_key.alias("doc_id"), "text")).checkpoint()
+    several = found.groupBy("doc_id").agg(
         F.count("*").alias("n"), F.max(F.col("doc_id") != F.col("component_id")).alias("copy")
     )
-    copies = several.filter("copy").select(F.col("doc_id").alias("copy_id"))
-    repeated = several.filter("n > 1 AND NOT copy").select(F.col("doc_id").alias("repeated_id"))
-    left = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
-    single = left.join(repeated, left["doc_id"] == repeated["repeated_id"], "left_anti")
-    first_rows = left.join(repeated, left["doc_id"] == repeated["repeated_id"], "left_semi").dropDuplicates(["doc_id"])
+    copies = several.filter("copy").select(F.col("doc_id").alias("copy_key"))
+    repeated = several.filter("n > 1 AND NOT copy").select(F.col("doc_id").alias("repeated_key"))
+    left = docs.join(copies, row_key == copies["copy_key"], "left_anti")
+    single = left.join(repeated, row_key == repeated["repeated_key"], "left_anti")
+    first_rows = left.join(repeated, row_key == repeated["repeated_key"], "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(first_rows)
 
 

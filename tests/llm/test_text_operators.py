@@ -78,6 +78,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 7, 9]
 
 
+def test_ids_decide_only_which_row_of_a_group_stays(spark):
+    one, two, three = prose(100), prose(100, 5), prose(100, 6)
+    rows = [(1, one), (2, one), (2, two), (4, two), (5, one), (5, three), (None, three), (None, "b"), (None, "b")]
+    kept = simhash.keep_one_per_group(docs(spark, [text for _, text in rows], [k for k, _ in rows]))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, one), (2, two), (5, three), (None, "b")}
+    assert kept.count() == 4
+
+
 def test_benchmark_passages_are_found_with_other_values(spark):
     item = "a shop sells 12 apples for 30 euros and each apple weighs 90 grams how much do they weigh"
     changed = item.replace("12", "17").replace("30", "41")
