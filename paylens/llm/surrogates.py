@@ -4,14 +4,15 @@ E-mail addresses, phone, card and network numbers, secrets in hexadecimal
 digits and names after a form of address are found by one pattern. Each value
 gets a surrogate derived from a secret key: letters become letters and digits
 become digits, so that length, punctuation, capitals and script stay. Invented
-names keep the gender that the form of address shows. The same value always
+names keep the gender that any form of address of the same name shows. The same value always
 gets the same surrogate, in every document and spelling, so references between
 mentions stay intact.
 
 Two values may draw the same surrogate, or one that is somebody's real value.
 The distinct values of the whole corpus are checked for both, and all but one
-of those involved draw again until none is left. Only these few carry a number
-of draws back to the documents; every other surrogate follows from its value.
+of those involved draw again until none is left. Only these few, and names whose
+forms of address show different genders, carry their number of draws and gender
+back to the documents; every other surrogate follows from its value.
 
 NULL texts stay NULL. Rows are rewritten one by one, so repeated rows, NULL ids
 and extra columns make no difference.
@@ -130,14 +131,18 @@ def _values(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
 
 
-def colliding_values(docs: DataFrame, key: str) -> DataFrame:
-    """(value, draws) of the canonical values whose first surrogate is another's surrogate or real value."""
+def special_values(docs: DataFrame, key: str) -> DataFrame:
+    """(value, draws, gender) of the canonical values whose surrogate a mention alone does not tell.
+
+    Their first surrogate is another's surrogate or real value, or their forms
+    of address differ in the gender they show.
+    """
     checkpoint_dir(docs.sparkSession)
     values = (
         docs.select(F.explode(F.array_distinct(_values(F.col("text")))).alias("found"))
         .select(canonical(F.col("found")).alias("value"), _gender(F.col("found")).alias("gender"))
         .groupBy("value")
-        .agg(F.max("gender").alias("gender"))
+        .agg(F.max("gender").alias("gender"), (F.min("gender") != F.max("gender")).alias("mixed"))
         .withColumn("draws", F.lit(0))
         .checkpoint()
     )
@@ -148,10 +153,10 @@ def colliding_values(docs: DataFrame, key: str) -> DataFrame:
         real = drawn.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_semi").select("value")
         again = twice.unionByName(real).distinct().withColumn("again", F.lit(1)).checkpoint()
         if again.isEmpty():
-            return values.filter("draws > 0").select("value", "draws")
+            return values.filter("draws > 0 OR mixed").select("value", "draws", "gender")
         values = (
             values.join(again, "value", "left")
-            .select("value", "gender", (F.col("draws") + F.coalesce("again", F.lit(0))).alias("draws"))
+            .select("value", "gender", "mixed", (F.col("draws") + F.coalesce("again", F.lit(0))).alias("draws"))
             .checkpoint()
         )
 
@@ -162,25 +167,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ``key`` decides the surrogates: the same key gives the same ones in every
     run over the same corpus, and without it they cannot be traced back.
     """
-    retries = colliding_values(docs, key).checkpoint()
-    few = retries.count() <= RETRIES_TO_BROADCAST
+    special = special_values(docs, key).checkpoint()
+    few = special.count() <= RETRIES_TO_BROADCAST
     affected = (
         docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(_values(F.col("text")))).alias("found"))
         .select("text_key", canonical(F.col("found")).alias("value"))
-        .join(F.broadcast(retries) if few else retries, "value")
+        .join(F.broadcast(special) if few else special, "value")
         .distinct()
         .groupBy("text_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value", "draws"))).alias("retried"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", F.struct("draws", "gender")))).alias("special"))
     )
-    if retries.isEmpty():
-        tagged = docs.select(F.struct("*").alias("row"), F.lit(None).cast("map<string,int>").alias("retried"))
+    if special.isEmpty():
+        tagged = docs.select(F.struct("*").alias("row"), F.lit(None).cast("map<string,struct<draws:int,gender:string>>").alias("special"))
     else:
         rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
-        tagged = rows.join(affected, "text_key", "left").select("row", "retried")
+        tagged = rows.join(affected, "text_key", "left").select("row", "special")
 
     def replaced(value: Column) -> Column:
-        draws = F.coalesce(F.get(F.map_values(F.map_filter("retried", lambda k, v: k == canonical(value))), F.lit(0)), F.lit(0))
-        return _render(value, _surrogate(canonical(value), _gender(value), key, draws))
+        own = F.get(F.map_values(F.map_filter("special", lambda k, v: k == canonical(value))), F.lit(0))
+        gender = F.coalesce(own["gender"], _gender(value))
+        return _render(value, _surrogate(canonical(value), gender, key, F.coalesce(own["draws"], F.lit(0))))
 
     text = F.col("row.text")
     between = F.split(text, PERSONAL)

@@ -155,6 +155,14 @@ def test_surrogates_keep_kind_identity_and_everything_else(spark):
     assert surrogates.replace_personal_data(docs(spark, []), "test key").count() == 0
 
 
+def test_a_name_has_one_surrogate_under_every_title(spark):
+    texts = ["Dr. Anna Lee met Mrs. Anna Lee", "Prof. Anna Lee", "Mr. Kim Roe and Mrs. Kim Roe"]
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs(spark, texts), "test key").collect()}
+    first, second = rows[0].removeprefix("Dr. ").split(" met Mrs. ")
+    assert first == second == rows[1].removeprefix("Prof. ") != "Anna Lee"
+    assert len(set(rows[2].removeprefix("Mr. ").split(" and Mrs. "))) == 1
+
+
 def test_packing_is_gapless_whole_and_tight(spark):
     tokenizer = packing.read_tokenizer()
     texts = [*ODD, *(prose(int(n), int(n)) for n in random.integers(1, 900, 150)), "it's a, b\x01c \x01"]
