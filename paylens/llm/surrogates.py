@@ -1,7 +1,9 @@
 """Replaces personal data by invented values of the same kind.
 
 E-mail addresses, phone, card and network numbers, secrets in hexadecimal
-digits and names after a form of address are found by one pattern. Each value
+digits, access keys of common services and names after a form of address are
+found by one pattern. Other mentions of such a name in the same text, or of a
+part of it, are replaced by the same part of its surrogate. Each value
 gets a surrogate derived from a secret key: letters become letters and digits
 become digits, so that length, punctuation, capitals and script stay. Invented
 names keep the gender that any form of address of the same name shows. The same value always
@@ -20,6 +22,8 @@ and extra columns make no difference.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +41,26 @@ SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 CARD = r"(?<![\p{L}\p{N}])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\p{N}])"
 PHONE = r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
-PERSONAL = "|".join((EMAIL, SECRET, ADDRESS, CARD, PHONE, NAME))
+AMEX = r"(?<![\p{L}\p{N}])3[47]\d{2}(?<cut>[ -]?)\d{6}\k<cut>\d{5}(?![\p{L}\p{N}])"
+INTERNATIONAL = r"(?<![\p{L}\p{N}])\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\d)"
+NATIONAL = (
+    r"(?<![\p{L}\p{N}])(?<!\d[.,])(?:0\d(?<gap>[ .-]?)\d\d(?:\k<gap>\d\d){3}|\(?0\d{1,4}\)?[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,4})"
+    r"|[2-9]\d{9})(?![\p{L}\p{N}])"
+)
+KEY = (
+    r"(?<![\p{L}\p{N}])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[a-z]-[\w-]{10,}"
+    r"|[prs]k[_-](?=[\w-]*\d)[\w-]{20,}|AIza[\w-]{35}|eyJ[\w-]+\.[\w-]+\.[\w-]+)(?![\p{L}\p{N}])"
+)
+KEY_START = r"^(?:akia|asia|gh[oprsu]_|github_pat_|glpat-|xox[a-z]-|[prs]k[_-](?:live_|test_|proj-)?|aiza|eyj)"
+# The first character rules out most places before anything else is tried.
+NUMBERS = rf"(?=[\d+(])(?:{'|'.join((ADDRESS, CARD, PHONE, AMEX, INTERNATIONAL, NATIONAL))})"
+PERSONAL = rf"{EMAIL}|(?=[0-9A-Fa-f]){SECRET}|{NUMBERS}|(?=[Aegprsx]){KEY}|(?=\p{{Lu}}){NAME}"
+CAPITALISED = r"(?=\p{Lu})(?<![\p{L}\p{N}])\p{Lu}\p{L}+(?![\p{L}\p{N}])"
+
+# Country codes, so that a number has one form with and without a space after its code, and the zero that replaces them.
+DIALLED_FIRST = (
+    r"^(?:\+\d{1,3}(?=\D)|\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(?0(?=[\d ()/.-]{1,14}$))"
+)
 
 
 def _pick(seed: Column, position: Column, choices: str) -> Column:
@@ -48,7 +71,7 @@ def _pick(seed: Column, position: Column, choices: str) -> Column:
 def _respell(value: Column, seed: Column, consonants: str, vowels: str) -> Column:
     """Letters and digits of ``value`` replaced one by one; everything else stays."""
 
-    def character(x: Column, i: Column) -> Column:
+    def character(x: Column, i: Column, seed: Column) -> Column:
         return (
             F.when(x.rlike(r"\d"), _pick(seed, i, "0123456789"))
             .when(x.rlike(r"[а-яё]"), _pick(seed, i, "абвгдежзиклмнопрстуфхцчшэюя"))
@@ -57,14 +80,14 @@ def _respell(value: Column, seed: Column, consonants: str, vowels: str) -> Colum
             .otherwise(x)
         )
 
-    return F.array_join(F.transform(F.split(value, ""), character), "")
+    return let(seed, lambda s: F.array_join(F.transform(F.split(value, ""), lambda x, i: character(x, i, s)), ""))
 
 
 def canonical(value: Column) -> Column:
     """What all spellings of one value share: digits without country code, or text in lower case without its title."""
     is_number = ~value.rlike(r"\p{L}") & ~value.rlike(rf"^{ADDRESS}$")
     untitled = F.regexp_replace(value, rf"^(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}) ", "")
-    return F.when(is_number, F.regexp_replace(value, r"^\+\d{1,3}(?=\D)|\D", "")).otherwise(F.lower(untitled))
+    return F.when(is_number, F.regexp_replace(value, rf"{DIALLED_FIRST}|\D", "")).otherwise(F.lower(untitled))
 
 
 def _gender(value: Column) -> Column:
@@ -99,8 +122,12 @@ def _surrogate(known: Column, gender: Column, key: str, draws: Column) -> Column
         return F.when(first & ending.isNotNull(), F.concat(F.regexp_replace(spelled, ".$", ""), ending)).otherwise(spelled)
 
     name = F.array_join(F.transform(F.split(known, " "), name_part), " ")
+    access_key = F.concat(
+        F.regexp_extract(known, KEY_START, 0), _respell(F.regexp_replace(known, KEY_START, ""), seed, *letters)
+    )
     return (
         F.when(known.contains("@"), email)
+        .when(known.rlike(f"(?i)^(?:{KEY})$"), access_key)
         .when(known.rlike(r"^\d+(?:\.\d+){3}$"), octets)
         .when(known.rlike("^[0-9a-f]{32,}$"), F.substr(F.concat(seed, F.sha2(seed, 256), F.sha2(domain, 256)), F.lit(1), F.length(known)))
         .when(known.rlike(r"^\d+$"), _respell(known, seed, *letters))
@@ -110,7 +137,7 @@ def _surrogate(known: Column, gender: Column, key: str, draws: Column) -> Column
 
 def _render(value: Column, invented: Column) -> Column:
     """The surrogate in the spelling of ``value``: its punctuation, country code, title and capitals."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    code = F.regexp_extract(value, DIALLED_FIRST, 0)
     rest = F.substr(value, F.length(code) + 1, F.length(value))
 
     def digit(x: Column, i: Column) -> Column:
@@ -118,11 +145,15 @@ def _render(value: Column, invented: Column) -> Column:
         return F.when(x.rlike(r"\d"), F.substr(invented, before + 1, F.lit(1))).otherwise(x)
 
     number = F.concat(code, F.array_join(F.transform(F.split(rest, ""), digit), ""))
+    capitals = F.array_join(
+        F.zip_with(F.split(value, ""), F.split(invented, ""), lambda x, y: F.when(x.rlike(r"\p{Lu}"), F.upper(y)).otherwise(y)), ""
+    )
     title = F.regexp_extract(value, rf"^(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}) ", 0)
     return (
         F.when(invented.rlike(r"^\d+$") & ~value.rlike(r"\p{L}"), number)
         .when(title != "", F.concat(title, F.initcap(invented)))
         .when(value == F.upper(value), F.upper(invented))
+        .when(value.rlike(f"^(?:{KEY})$"), capitals)
         .otherwise(invented)
     )
 
@@ -131,6 +162,35 @@ def _values(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
 
 
+def _is_word(value: Column) -> Column:
+    """Whether a match is a capitalised word and no secret made of letters."""
+    return value.rlike(r"^\p{Lu}\p{L}+$") & ~value.rlike(f"^(?:{SECRET}|{KEY})$")
+
+
+def _titled(values: Column) -> Column:
+    return F.array_distinct(F.filter(values, lambda x: x.rlike(f"^(?:{NAME})$")))
+
+
+def _mentions(text: Column) -> Column:
+    """The number of personal values in the text, with names that stand without a form of address."""
+
+    def counted(values: Column) -> Column:
+        return let(
+            F.flatten(F.transform(_titled(values), lambda x: F.split(canonical(x), " "))),
+            lambda parts: F.size(values)
+            + F.when(F.size(parts) == 0, 0).otherwise(
+                F.size(
+                    F.filter(
+                        F.regexp_extract_all(text, F.lit(f"{PERSONAL}|{CAPITALISED}"), F.lit(0)),
+                        lambda x: F.array_contains(parts, F.lower(x)) & _is_word(x),
+                    )
+                )
+            ),
+        )
+
+    return let(_values(text), counted)
+
+
 def special_values(docs: DataFrame, key: str) -> DataFrame:
     """(value, draws, gender) of the canonical values whose surrogate a mention alone does not tell.
 
@@ -183,22 +243,44 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
         tagged = rows.join(affected, "text_key", "left").select("row", "special")
 
-    def replaced(value: Column) -> Column:
+    def invented(value: Column) -> Column:
         own = F.get(F.map_values(F.map_filter("special", lambda k, v: k == canonical(value))), F.lit(0))
         gender = F.coalesce(own["gender"], _gender(value))
-        return _render(value, _surrogate(canonical(value), gender, key, F.coalesce(own["draws"], F.lit(0))))
+        return let(canonical(value), lambda known: _surrogate(known, gender, key, F.coalesce(own["draws"], F.lit(0))))
+
+    def rendered(value: Column) -> Column:
+        return let(invented(value), lambda new: _render(value, new))
+
+    def rewritten(pattern: str, replaced: Callable[[Column], Column]) -> Column:
+        pieces = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), replaced)
+        return F.array_join(
+            F.zip_with(F.split(text, pattern), pieces, lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))), ""
+        )
+
+    def with_names(parts: Column) -> Column:
+        """The text rewritten, where ``parts`` are the words of its names with their invented forms."""
+
+        def replaced(value: Column) -> Column:
+            part = F.get(F.filter(parts, lambda x: x["known"] == F.lower(value)), F.lit(0))["invented"]
+            spelled = F.when(value == F.upper(value), F.upper(part)).otherwise(F.initcap(part))
+            return F.when(_is_word(value), F.coalesce(spelled, value)).otherwise(rendered(value))
+
+        return F.when(F.size(parts) > 0, rewritten(f"{PERSONAL}|{CAPITALISED}", replaced)).otherwise(
+            rewritten(PERSONAL, rendered)
+        )
 
     text = F.col("row.text")
-    between = F.split(text, PERSONAL)
-    rewritten = F.array_join(
-        F.zip_with(
-            between,
-            F.transform(_values(text), replaced),
-            lambda plain, invented: F.concat(plain, F.coalesce(invented, F.lit(""))),
-        ),
-        "",
+    names = F.flatten(
+        F.transform(
+            _titled(_values(text)),
+            lambda x: F.zip_with(
+                F.split(canonical(x), " "),
+                F.split(invented(x), " "),
+                lambda known, new: F.struct(known.alias("known"), new.alias("invented")),
+            ),
+        )
     )
-    safe = F.when(text.rlike(PERSONAL), rewritten).otherwise(text)
+    safe = F.when(text.rlike(PERSONAL), let(names, with_names)).otherwise(text)
     return tagged.select(
         *(safe.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
     )
@@ -212,5 +294,5 @@ def surrogate_key(spark: SparkSession) -> str:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with invented values in place of personal data, and how many were replaced."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    counted = docs.withColumn("n_replaced", F.coalesce(F.size(_values(F.col("text"))), F.lit(0)))
+    counted = docs.withColumn("n_replaced", F.when(F.col("text").isNull(), 0).otherwise(_mentions(F.col("text"))))
     return replace_personal_data(counted, surrogate_key(spark))

@@ -163,6 +163,28 @@ def test_a_name_has_one_surrogate_under_every_title(spark):
     assert len(set(rows[2].removeprefix("Mr. ").split(" and Mrs. "))) == 1
 
 
+def test_surrogates_cover_common_forms(spark):
+    # All numbers and keys are made up for the test.
+    secrets = [
+        "+49 30 1234567", "+4930 1234567", "06 12 34 56 78", "+34 612 345 678", "5551234567", "030 1234567", "3782 822463 10005",
+        "AKIA" + "Q7EXAMPLE2TESTXY", "ghp_" + "aB3dE" * 8, "sk-" + "Zx9Yw" * 6,
+    ]
+    plain = "On 2024-01-02 at 10:30 version 1.2.3 sold 1,234,567 in 1700000000 s"
+    texts = [*secrets, "Mr. John Smith called. Smith said JOHN knows John Smithers", plain]
+    frame = docs(spark, texts)
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "test key").collect()}
+    for k, secret in enumerate(secrets):
+        assert rows[k] != secret and len(rows[k]) == len(secret), secret
+        assert [c.isdigit() for c in rows[k]] == [c.isdigit() for c in secret]
+        assert [c.isupper() for c in rows[k]] == [c.isupper() for c in secret]
+    assert rows[0][-7:] == rows[1][-7:] == rows[5][-7:]
+    first, last = rows[len(secrets)].removeprefix("Mr. ").split(" called")[0].split()
+    assert rows[len(secrets)] == f"Mr. {first} {last} called. {last} said {first.upper()} knows {first} Smithers"
+    assert (first, last) != ("John", "Smith") and rows[len(secrets) + 1] == plain
+    counts = frame.select(surrogates._mentions(frame["text"]).alias("n")).collect()
+    assert [r.n for r in counts] == [1] * len(secrets) + [4, 0]
+
+
 def test_packing_is_gapless_whole_and_tight(spark):
     tokenizer = packing.read_tokenizer()
     texts = [*ODD, *(prose(int(n), int(n)) for n in random.integers(1, 900, 150)), "it's a, b\x01c \x01"]
