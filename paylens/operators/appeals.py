@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions import dates
 from paylens.operators.latest import latest_per_key
 from paylens.operators.orders import unified_orders
 from paylens.sources.tables import Tables
@@ -63,11 +62,9 @@ def orders_with_appeals(
         orders = unified_orders(tables, payout_success_status)
     appeal = tables.appeal
     if start is not None and end is not None:
-        in_period = dates.in_period("created_at", start, end)
-        ids = (
-            tables.invoice.where(in_period)
-            .select(F.col("id").alias("order_id"))
-            .unionByName(tables.withdraw.where(in_period).select(F.col("id").alias("order_id")))
+        created = tables.within(start, end)
+        ids = created.invoice.select(F.col("id").alias("order_id")).unionByName(
+            created.withdraw.select(F.col("id").alias("order_id"))
         )
         appeal = appeal.join(ids, "order_id", "left_semi")
     latest = latest_appeal_per_order(appeal).select(

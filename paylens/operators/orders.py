@@ -62,12 +62,15 @@ def payout_rows(
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
     with_failure_cause: bool = False,
     with_engines: bool = False,
+    by_payer: bool = False,
 ) -> DataFrame:
     """Pay-outs in the unified shape, before lookups (ids, not names)."""
+    payer = json.payer_from_extra("extra")
     columns = [
         F.col("id").alias("order_id"),
         F.lit(PAYOUT).alias("order_type"),
-        json.payer_from_extra("extra").alias("payer_id"),
+        # Filters cannot be moved into a generated row, which would parse the document again for each.
+        (F.explode(F.array(payer)) if by_payer else payer).alias("payer_id"),
         "client_id",
         "currency_id",
         "status_id",
@@ -88,10 +91,11 @@ def raw_orders(
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
     with_failure_cause: bool = False,
     with_engines: bool = False,
+    by_payer: bool = False,
 ) -> DataFrame:
     """Both order types stacked, with ids but no lookup names and no rows dropped."""
     return payin_rows(tables.invoice, with_failure_cause, with_engines).unionByName(
-        payout_rows(tables.withdraw, payout_success_status, with_failure_cause, with_engines)
+        payout_rows(tables.withdraw, payout_success_status, with_failure_cause, with_engines, by_payer)
     )
 
 
@@ -111,6 +115,7 @@ def unified_orders(
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
     with_failure_cause: bool = False,
     with_engines: bool = False,
+    by_payer: bool = False,
 ) -> DataFrame:
     """Pay-ins and pay-outs in one shape with payer, client and currency names.
 
@@ -118,9 +123,11 @@ def unified_orders(
     (pay-ins succeed with status 2). With ``with_failure_cause`` a
     ``failed_cause`` column carries the pay-in failure cause (NULL for
     pay-outs), with ``with_engines`` an ``engines`` column the distinct engines
-    that issued banking details.
+    that issued banking details. Reports that filter or join on the payer set
+    ``by_payer``: each pay-out's document is then parsed exactly once. Others
+    leave it, and no document is parsed if they do not use the payer.
     """
-    orders = with_names(raw_orders(tables, payout_success_status, with_failure_cause, with_engines), tables)
+    orders = with_names(raw_orders(tables, payout_success_status, with_failure_cause, with_engines, by_payer), tables)
     extra = ["failed_cause"] * with_failure_cause + ["engines"] * with_engines
     return orders.select(*UNIFIED_COLUMNS, *extra)
 
@@ -130,14 +137,13 @@ def orders_in_period(
     start,
     end,
     payout_success_status: int = PAYOUT_SUCCESS_STATUS,
+    by_payer: bool = False,
 ) -> DataFrame:
     """Unified orders created within whole days ``start`` to ``end``.
 
     A start after the end gives no rows.
     """
-    return unified_orders(tables, payout_success_status).where(
-        dates.in_period("created_at", start, end)
-    )
+    return unified_orders(tables.within(start, end), payout_success_status, by_payer=by_payer)
 
 
 def status_names(tables: Tables) -> DataFrame:

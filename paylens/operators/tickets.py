@@ -8,8 +8,7 @@ non-integer and 0 leave the ticket without an order.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions import dates, json
@@ -23,23 +22,29 @@ SUCCESS = "success"
 _UNTIMED = 1 << 62
 
 
-def parsed_tickets(ticket: DataFrame) -> DataFrame:
+def parsed_tickets(ticket: DataFrame, with_validity: bool = False) -> DataFrame:
     """Tickets with the references of their JSON document parsed.
 
     Adds ``order_id`` (BIGINT, NULL when the ticket names no usable order),
-    ``order_ref`` and ``client_ref`` (the ``orderID`` and ``clientID`` texts)
-    and ``has_decline_reason``. The document is parsed once per row.
+    ``order_ref`` and ``client_ref`` (the ``orderID`` and ``clientID`` texts),
+    ``has_decline_reason`` and, with ``with_validity``, ``info_valid`` (the text
+    is one whole JSON value). The fields come out of a generated row, which
+    filters cannot be moved into, so the document is parsed once per row however
+    many fields a report filters on.
     """
-    parsed = ticket.withColumn("_info", json.parse("ticket_info", json.TICKET_FIELDS))
-    info = F.col("_info")
-    return parsed.select(
-        *ticket.columns,
-        json.ticket_order_id(info).alias("order_id"),
-        json.exact_number("ticket_info", "orderID", info["orderID"]).alias("order_ref"),
-        json.exact_number("ticket_info", "clientID", info["clientID"]).alias("client_ref"),
-        info["appealDeclineReasonID"].isNotNull().alias("has_decline_reason"),
-        (info.isNotNull() | json.is_json("ticket_info")).alias("info_valid"),
-    )
+
+    def references(info: Column) -> Column:
+        valid = (info.isNotNull() | json.is_json("ticket_info")).alias("info_valid")
+        return F.struct(
+            json.ticket_order_id(info).alias("order_id"),
+            json.exact_number("ticket_info", "orderID", info["orderID"]).alias("order_ref"),
+            json.exact_number("ticket_info", "clientID", info["clientID"]).alias("client_ref"),
+            info["appealDeclineReasonID"].isNotNull().alias("has_decline_reason"),
+            *([valid] if with_validity else []),
+        )
+
+    info = json.parse("ticket_info", json.TICKET_FIELDS)
+    return ticket.select(*ticket.columns, F.inline_outer(F.transform(F.array(info), references)))
 
 
 def per_order(parsed: DataFrame, *aggregates) -> DataFrame:

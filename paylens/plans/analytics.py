@@ -92,7 +92,7 @@ def client_currency_monthly_volume(tables: Tables) -> DataFrame:
 
 def client_status_breakdown(tables: Tables, start, end) -> DataFrame:
     """Orders and amounts per client, order type and status name (NULL for an unlisted status)."""
-    orders = unified_orders(tables).where(dates.in_period("created_at", start, end))
+    orders = unified_orders(tables.within(start, end))
     named = orders.join(status_names(tables), ["order_type", "status_id"], "left")
     return named.groupBy("client_id", "order_type", "status").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -102,7 +102,7 @@ def client_status_breakdown(tables: Tables, start, end) -> DataFrame:
 
 def client_ticket_rates(tables: Tables, start, end) -> DataFrame:
     """Share of orders that drew at least one support ticket, per client, order type and month."""
-    orders = unified_orders(tables).where(dates.in_period("created_at", start, end))
+    orders = unified_orders(tables.within(start, end))
     ticketed = ticket_order_ids(tables.ticket).select("order_id", F.lit(True).alias("_ticketed"))
     flagged = orders.join(ticketed, "order_id", "left")
     counts = flagged.groupBy("client_id", "order_type", dates.month_of("created_at").alias("month")).agg(
@@ -114,7 +114,7 @@ def client_ticket_rates(tables: Tables, start, end) -> DataFrame:
 
 def client_appeal_reason_shares(tables: Tables, start, end) -> DataFrame:
     """Distribution of decline reasons over appealed orders per client, currency and order type."""
-    orders = unified_orders(tables).where(dates.in_period("created_at", start, end))
+    orders = unified_orders(tables.within(start, end))
     appealed = orders_with_appeals(tables, orders=orders, start=start, end=end).where(F.col("has_appeal"))
     counts = appealed.groupBy("client_id", "currency", "order_type", "reason").agg(
         F.count(F.lit(1)).alias("appealed_orders")
@@ -128,11 +128,10 @@ def engine_success_rates(tables: Tables, start, end) -> DataFrame:
 
     A pay-out counts once for each distinct engine in its ``engine_ids``.
     """
-    payin = tables.invoice.where(
-        dates.in_period("created_at", start, end) & F.col("engine_id").isNotNull()
-    ).select("engine_id", F.lit(PAYIN).alias("order_type"), (F.col("status_id") == SUCCESS_STATUS).alias("ok"))
+    tables = tables.within(start, end)
+    payin = tables.invoice.where(F.col("engine_id").isNotNull()).select("engine_id", F.lit(PAYIN).alias("order_type"), (F.col("status_id") == SUCCESS_STATUS).alias("ok"))
     engines = F.array_distinct(F.filter(F.col("engine_ids"), lambda e: e.isNotNull()))
-    payout = tables.withdraw.where(dates.in_period("created_at", start, end)).select(
+    payout = tables.withdraw.select(
         F.explode(engines).alias("engine_id"),
         F.lit(PAYOUT).alias("order_type"),
         (F.col("status_id") == PAYOUT_SUCCESS_STATUS).alias("ok"),
@@ -238,7 +237,7 @@ def payer_monthly_retention(invoice: DataFrame) -> DataFrame:
 
 def payer_net_flow(tables: Tables, start, end) -> DataFrame:
     """Successful pay-ins minus successful pay-outs per payer and currency over a period."""
-    orders = orders_in_period(tables, start, end).where(
+    orders = orders_in_period(tables, start, end, by_payer=True).where(
         F.col("is_success") & F.col("payer_id").isNotNull() & F.col("amount").isNotNull()
     )
     sums = orders.groupBy("payer_id", "currency").agg(
@@ -252,7 +251,7 @@ def payer_net_flow(tables: Tables, start, end) -> DataFrame:
 
 def payer_lifetime_summary(tables: Tables) -> DataFrame:
     """Lifetime activity of each payer per currency across pay-ins and pay-outs."""
-    orders = unified_orders(tables).where(F.col("payer_id").isNotNull())
+    orders = unified_orders(tables, by_payer=True).where(F.col("payer_id").isNotNull())
     return orders.groupBy("payer_id", "currency").agg(
         F.count(F.lit(1)).alias("orders"),
         count_where(F.col("order_type") == PAYIN).alias("payin_orders"),
@@ -270,7 +269,7 @@ def payer_cross_client_activity(tables: Tables, start, end) -> DataFrame:
 
     The client list is bounded by the number of merchants.
     """
-    orders = unified_orders(tables).where(dates.in_period("created_at", start, end) & F.col("payer_id").isNotNull())
+    orders = unified_orders(tables.within(start, end), by_payer=True).where(F.col("payer_id").isNotNull())
     per_payer = orders.groupBy("payer_id").agg(
         F.count_distinct("client_id").alias("clients"),
         F.count(F.lit(1)).alias("orders"),
@@ -284,7 +283,7 @@ def payer_concentration(tables: Tables, start, end) -> DataFrame:
 
     Ties between payers go to the smallest payer id in binary text order.
     """
-    orders = orders_in_period(tables, start, end).where(
+    orders = orders_in_period(tables, start, end, by_payer=True).where(
         F.col("is_success") & F.col("payer_id").isNotNull() & F.col("amount").isNotNull()
     )
     per_payer = orders.groupBy("client_id", "currency", "payer_id").agg(F.sum("amount").alias("payer_amount"))
@@ -336,9 +335,7 @@ def error_code_frequencies(invoice: DataFrame, start, end) -> DataFrame:
 
 def appeal_reason_by_failure_cause(tables: Tables, start, end) -> DataFrame:
     """Appealed pay-ins of a period counted by failure cause and decline reason."""
-    orders = unified_orders(tables, with_failure_cause=True).where(
-        dates.in_period("created_at", start, end) & (F.col("order_type") == PAYIN)
-    )
+    orders = unified_orders(tables.within(start, end), with_failure_cause=True).where(F.col("order_type") == PAYIN)
     appealed = orders_with_appeals(tables, orders=orders, start=start, end=end).where(F.col("has_appeal"))
     return appealed.groupBy("failed_cause", "reason").agg(F.count(F.lit(1)).alias("orders"))
 
@@ -382,7 +379,7 @@ def payer_dispute_profile(tables: Tables, start, end) -> DataFrame:
     the dispute was declined. Tickets count whatever their date.
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
-    orders = orders_in_period(tables, start, end).where(F.col("payer_id").isNotNull()).select("order_id", "payer_id")
+    orders = orders_in_period(tables, start, end, by_payer=True).where(F.col("payer_id").isNotNull()).select("order_id", "payer_id")
     appealed = orders_with_appeals(tables, orders=orders, start=start, end=end)
     latest = latest_ticket_per_order(tables.ticket).select("order_id", "has_decline_reason")
     has_ticket = F.col("has_decline_reason").isNotNull()
@@ -417,7 +414,7 @@ def appeal_resolution_latency(tables: Tables, start, end) -> DataFrame:
 
 def ticket_response_latency(tables: Tables, start, end) -> DataFrame:
     """Hours from order creation to its first ticket, per client and order type."""
-    orders = unified_orders(tables).where(dates.in_period("created_at", start, end))
+    orders = unified_orders(tables.within(start, end))
     first = per_order(
         parsed_tickets(tables.ticket.select("ticket_info", "created_at")),
         F.min("created_at").alias("first_ticket"),
@@ -476,7 +473,7 @@ def approx_distinct_payers_by_client_day(tables: Tables, start, end, lg_register
     error below 1% for 14) is kept per group. It lists the few payers of a small
     group one by one, so such a group takes little memory and is nearly exact.
     """
-    orders = unified_orders(tables).where(dates.in_period("created_at", start, end) & F.col("payer_id").isNotNull())
+    orders = unified_orders(tables.within(start, end), by_payer=True).where(F.col("payer_id").isNotNull())
     # Sketches skip empty texts, which are payer ids like any other here.
     payer = F.concat(F.lit("#"), F.col("payer_id"))
     return orders.groupBy("client_id", dates.day_of("created_at").alias("day")).agg(

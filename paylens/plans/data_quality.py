@@ -30,7 +30,7 @@ def invalid_ticket_info_rows(ticket: DataFrame) -> DataFrame:
     ``null`` (``orderID`` is JSON null), ``zero`` (reads as 0) or
     ``not_integer`` (anything else that is no 64-bit integer).
     """
-    parsed = parsed_tickets(ticket.select("id", "ticket_info"))
+    parsed = parsed_tickets(ticket.select("id", "ticket_info"), with_validity=True)
     named = F.array_contains(F.json_object_keys("ticket_info"), F.lit("orderID"))
     checks = {
         "not_json": ~F.col("info_valid"),

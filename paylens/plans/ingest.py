@@ -108,7 +108,7 @@ def ticket_ingest(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame
     NULL or unreadable ``ticket_info`` are also copied to quarantine.
     """
     typed = conform(raw, schemas.TICKET, "ticket")
-    parsed = parsed_tickets(typed)
+    parsed = parsed_tickets(typed, with_validity=True)
     enriched = parsed.select(*typed.columns, "order_id", "client_ref", "has_decline_reason", "info_valid")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(~F.col("info_valid"), F.lit("unreadable_ticket_info"))
     checked = enriched.withColumn("reason", reason)

@@ -20,7 +20,14 @@ from paylens import schemas
 from paylens.functions import dates
 from paylens.plans import ingest
 from paylens.plans.merchant_reports import client_daily_report, client_period_summary, rejected_ticket_causes
-from paylens.plans.payer_dashboard import METRIC_COLUMNS, PAYER_KEY, active_payers, payer_metrics, year_to_date
+from paylens.plans.payer_dashboard import (
+    METRIC_COLUMNS,
+    PAYER_KEY,
+    active_payers,
+    payer_metrics,
+    recent_invoices,
+    year_to_date,
+)
 from paylens.sources.files import read_csv, same_rows, write_csv
 from paylens.sources.snapshots import DayPartitionedTable, SnapshotTable
 from paylens.sources.tables import Tables
@@ -37,7 +44,7 @@ def _day_label(as_of) -> str:
 
 def active_payers_refresh(tables: Tables, as_of, snapshot: SnapshotTable) -> DataFrame:
     """Replace the active-payer snapshot with the cohort at ``as_of``; returns the snapshot rows."""
-    snapshot.replace(active_payers(tables.invoice, as_of), label=_day_label(as_of))
+    snapshot.replace(active_payers(recent_invoices(tables, as_of), as_of), label=_day_label(as_of))
     return snapshot.read()
 
 

@@ -81,8 +81,8 @@ def client_daily_report_by_engine(tables: Tables, start, end, payout_success_sta
     is listed twice; orders without an engine are left out.
     """
     start, end = dates.check_period(start, end)
-    orders = unified_orders(tables, payout_success_status, with_engines=True)
-    orders = orders.where(dates.in_period("created_at", start, end)).withColumn("engine_id", F.explode("engines"))
+    orders = unified_orders(tables.within(start, end), payout_success_status, with_engines=True)
+    orders = orders.withColumn("engine_id", F.explode("engines"))
     return _daily_measures(tables, orders.drop("engines"), start, end, payout_success_status, "engine_id")
 
 

@@ -33,7 +33,7 @@ def order_history_all(tables: Tables) -> DataFrame:
     ``status_id``); ``failed_cause`` is the pay-in failure cause and NULL for
     pay-outs.
     """
-    orders = unified_orders(tables, with_failure_cause=True)
+    orders = unified_orders(tables, with_failure_cause=True, by_payer=True)
     named = orders.join(status_names(tables), ["order_type", "status_id"], "inner")
     return named.select(*HISTORY_COLUMNS)
 

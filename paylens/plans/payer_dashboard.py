@@ -43,6 +43,11 @@ METRIC_COLUMNS = (
 )
 
 
+def recent_invoices(tables: Tables, as_of, success_days: int = 30, recent_days: int = 7) -> DataFrame:
+    """The pay-ins that decide who is active at ``as_of``; of a table partitioned by day only their days are read."""
+    return tables.within(dates.to_date(as_of, "as_of") - dt.timedelta(days=max(success_days, recent_days))).invoice
+
+
 def active_payer_rows(invoice: DataFrame, as_of, success_days: int = 30, recent_days: int = 7) -> DataFrame:
     """``payer_id`` of every pay-in that makes its payer active at ``as_of``."""
     day = dates.to_date(as_of, "as_of")
@@ -87,7 +92,7 @@ def payer_order_stats(tables: Tables, cohort: DataFrame, start, end, ordered: bo
     details issued. With ``ordered`` the rows come most successful first.
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
-    orders = orders_in_period(tables, start, end).withColumn("week", dates.week_index("created_at", start))
+    orders = orders_in_period(tables, start, end, by_payer=True).withColumn("week", dates.week_index("created_at", start))
     stats = orders.groupBy(*PAYER_KEY, "week").agg(
         F.count(F.lit(1)).alias("total_orders"),
         count_where(F.col("is_success")).alias("success_orders"),
@@ -106,7 +111,7 @@ def order_owners(tables: Tables) -> DataFrame:
     No date, cohort or payer filter; an id used by both order types gives
     both rows.
     """
-    owners = unified_orders(tables).select("order_id", "payer_id", "currency", "client_name", "order_type")
+    owners = unified_orders(tables, by_payer=True).select("order_id", "payer_id", "currency", "client_name", "order_type")
     return owners.join(ticket_order_ids(tables.ticket), "order_id", "left_semi")
 
 
@@ -119,7 +124,7 @@ def payer_ticket_stats(tables: Tables, start, end) -> DataFrame:
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
     latest = latest_ticket_per_order(tables.ticket, start, end)
-    owners = unified_orders(tables).select("order_id", *PAYER_KEY)
+    owners = unified_orders(tables, by_payer=True).select("order_id", *PAYER_KEY)
     joined = latest.join(owners, "order_id", "inner").withColumn("week", dates.week_index("created_at", start))
     keyed = joined.where(F.col("payer_id").isNotNull() & F.col("currency").isNotNull() & F.col("client_name").isNotNull())
     return keyed.groupBy(*PAYER_KEY, "week").agg(

@@ -85,12 +85,12 @@ def orders_with_appeals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_payers(spark: SparkSession, folder: str) -> DataFrame:
-    return payer_dashboard.active_payers(_tables(spark, folder).invoice, AS_OF)
+    return payer_dashboard.active_payers(payer_dashboard.recent_invoices(_tables(spark, folder), AS_OF), AS_OF)
 
 
 def payer_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return payer_dashboard.payer_order_stats(t, payer_dashboard.active_payers(t.invoice, AS_OF), *_ytd())
+    return payer_dashboard.payer_order_stats(t, payer_dashboard.active_payers(payer_dashboard.recent_invoices(t, AS_OF), AS_OF), *_ytd())
 
 
 def payer_ticket_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +99,12 @@ def payer_ticket_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def payer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return payer_dashboard.payer_metrics(t, payer_dashboard.active_payers(t.invoice, AS_OF), *_ytd())
+    return payer_dashboard.payer_metrics(t, payer_dashboard.active_payers(payer_dashboard.recent_invoices(t, AS_OF), AS_OF), *_ytd())
 
 
 def payer_metrics_period_scope(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    cohort = payer_dashboard.active_payers(t.invoice, AS_OF)
+    cohort = payer_dashboard.active_payers(payer_dashboard.recent_invoices(t, AS_OF), AS_OF)
     return payer_dashboard.payer_metrics(t, cohort, *_ytd(), ticket_scope="period")
 
 
@@ -115,7 +115,7 @@ def active_payer_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def payer_metrics_trailing_period(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    cohort = payer_dashboard.active_payers(t.invoice, AS_OF)
+    cohort = payer_dashboard.active_payers(payer_dashboard.recent_invoices(t, AS_OF), AS_OF)
     return payer_dashboard.payer_metrics(t, cohort, *payer_dashboard.trailing_period(AS_OF))
 
 
@@ -140,7 +140,7 @@ def payer_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def payer_metrics_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     target = SnapshotTable(spark, job_folder(spark, "payer_metrics_upsert", folder) + "/info_about_payers")
-    return jobs.payer_metrics_upsert(t, AS_OF, payer_dashboard.active_payers(t.invoice, AS_OF), target)
+    return jobs.payer_metrics_upsert(t, AS_OF, payer_dashboard.active_payers(payer_dashboard.recent_invoices(t, AS_OF), AS_OF), target)
 
 
 # Merchant reports

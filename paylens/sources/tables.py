@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens import schemas
+from paylens.functions import dates
 
 # Lookup tables are broadcast only when their row count is at most this bound;
 # larger ones are joined with a shuffle join (AQE may still convert it).
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Stored order tables may be partitioned by the day of ``created_at`` under this name.
+DAY = "day"
+ORDER_TABLES = ("invoice", "withdraw")
+
 
 class SchemaMismatchError(ValueError):
     """A source lacks a declared column or stores it with an unreadable type."""
@@ -75,13 +80,6 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     return df.select(*columns)
 
 
-def read_parquet_table(
-    spark: SparkSession, path: str, schema: T.StructType, name: str = "table"
-) -> DataFrame:
-    """Read a Parquet table at ``path`` and conform it to ``schema``."""
-    return conform(spark.read.parquet(path), schema, name)
-
-
 class Tables:
     """The source tables of one data set, read lazily and typed on first use.
 
@@ -89,6 +87,9 @@ class Tables:
     (``<folder>/<name>.parquet``); ``Tables.from_frames`` wraps DataFrames
     that come from elsewhere (JDBC, tests, an ingest job). Only the tables a
     report touches are ever read.
+
+    An order table may be partitioned by ``day``, as the daily extract writes
+    it; reports over a period then read only the folders of its days.
     """
 
     # Size checks of lookup tables read from a folder, shared by every bundle
@@ -106,38 +107,55 @@ class Tables:
         folder = folder.rstrip("/")
 
         def loader(name: str):
-            return lambda: read_parquet_table(
-                spark, f"{folder}/{name}.parquet", schemas.SOURCE_SCHEMAS[name], name
-            )
+            return lambda: spark.read.parquet(f"{folder}/{name}.parquet")
 
         identity = (spark.sparkContext.applicationId, folder)
         return cls({name: loader(name) for name in schemas.SOURCE_SCHEMAS}, identity)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Tables:
-        def loader(name: str, df: DataFrame):
-            return lambda: conform(df, schemas.SOURCE_SCHEMAS[name], name)
-
-        return cls({name: loader(name, df) for name, df in frames.items()})
+        return cls({name: lambda df=df: df for name, df in frames.items()})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in self._loaders:
                 raise KeyError(f"no table {name!r} in this data set")
-            self._frames[name] = self._loaders[name]()
+            self._frames[name] = conform(self._loaders[name](), schemas.SOURCE_SCHEMAS[name], name)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> Tables:
         """A copy of this bundle with some tables swapped for other DataFrames."""
         loaders = dict(self._loaders)
         for name, df in frames.items():
-            loaders[name] = (lambda d, n: (lambda: conform(d, schemas.SOURCE_SCHEMAS[n], n)))(
-                df, name
-            )
+            loaders[name] = lambda df=df: df
         replaced = Tables(loaders, self._identity)
         replaced._small = {k: v for k, v in self._small.items() if k not in frames}
         return replaced
 
+    def within(self, start, end=None) -> Tables:
+        """A copy whose order tables hold the orders created on whole days ``start`` to ``end``, or since ``start``.
+
+        Of a table partitioned by day only those days are read.
+        """
+        first = dates.to_date(start, "start")
+        last = None if end is None else dates.to_date(end, "end")
+
+        def restricted(load) -> DataFrame:
+            rows = load()
+            if DAY in rows.columns:
+                rows = rows.where(F.col(DAY) >= F.lit(first))
+                rows = rows if last is None else rows.where(F.col(DAY) <= F.lit(last))
+            created = dates.since("created_at", first) if last is None else dates.in_period("created_at", first, last)
+            return rows.where(created)
+
+        loaders = dict(self._loaders)
+        for name in ORDER_TABLES:
+            if name in loaders:
+                loaders[name] = lambda load=loaders[name]: restricted(load)
+        copy = Tables(loaders, self._identity)
+        copy._small = dict(self._small)
+        return copy
+
     def is_small(self, name: str) -> bool:
         """True when the table has at most ``BROADCAST_MAX_ROWS`` rows (checked once)."""
         if name not in self._small:

@@ -33,7 +33,7 @@ def test_ticket_references(spark):
     problems = {r.ticket_info: r.problem for r in invalid_ticket_info_rows(ticket).collect()}
     found = {
         r.ticket_info: (r.order_id, r.order_ref, r.has_decline_reason, r.info_valid, problems.get(r.ticket_info))
-        for r in parsed_tickets(ticket).collect()
+        for r in parsed_tickets(ticket, with_validity=True).collect()
     }
     assert found == TICKETS
 

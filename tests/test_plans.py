@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, lookups are broadcast, no Python
 row-at-a-time work and no Cartesian products anywhere."""
 
+import re
+
 import pytest
 
 from data_folder import data_root
@@ -69,3 +71,48 @@ def test_orders_are_combined_before_the_cohort_is_matched(spark):
     # Below the first aggregation nothing is shuffled: one payer's orders never meet in one task.
     first = max(k for k, line in enumerate(below) if "HashAggregate" in line)
     assert not any("Exchange hashpartitioning" in line for line in below[first:])
+
+
+@pytest.mark.parametrize(
+    ("report", "documents"),
+    [
+        ("ticket_outcomes", 1),
+        ("failed_invoice_causes", 1),
+        ("rejected_ticket_causes", 1),
+        ("operator_ticket_load", 1),
+        ("payer_order_history", 1),
+        ("payer_concentration", 1),
+        ("payer_metrics", 3),  # tickets, pay-outs by ticket, pay-outs by payer
+        ("order_event_log", 2),  # two reads of the tickets
+        ("client_daily_report", 0),
+    ],
+)
+def test_each_scanned_document_is_parsed_once(spark, report, documents):
+    plan = getattr(runs, report)(spark, str(data_root() / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == documents
+
+
+def test_reports_read_only_their_days_of_a_partitioned_table(spark, scratch_dir):
+    from paylens.plans import jobs, merchant_reports, payer_dashboard
+    from paylens.sources.snapshots import DayPartitionedTable
+    from paylens.sources.tables import Tables
+
+    plain = Tables.from_folder(spark, str(data_root() / "sf0.001"))
+    jobs.invoice_daily_extract(spark, plain.invoice, "2025-08-01", "2025-08-31", scratch_dir)
+    stored = DayPartitionedTable(spark, scratch_dir, "day").read()
+    by_day = plain.replace(invoice=stored)
+
+    report = merchant_reports.client_daily_report(by_day, "2025-08-10", "2025-08-12")
+    assert report.count() > 0
+    days = "PartitionFilters: [isnotnull(day#0), (day#0 >= 2025-08-10), (day#0 <= 2025-08-12)]"
+    scans = [line for line in re.sub(r"day#\d+", "day#0", _plan(report)).splitlines() if "Scan parquet" in line]
+    from_table = [line for line in scans if scratch_dir in line]
+    assert from_table and all(days in line for line in from_table)
+    same = merchant_reports.client_daily_report(plain, "2025-08-10", "2025-08-12")
+    assert sorted(map(repr, report.collect())) == sorted(map(repr, same.collect()))
+
+    recent = payer_dashboard.active_payers(payer_dashboard.recent_invoices(by_day, "2025-08-31"), "2025-08-31")
+    assert "2025-08-01)]" in _plan(recent).split("PartitionFilters: ")[1]
+    assert sorted(map(repr, recent.collect())) == sorted(
+        map(repr, payer_dashboard.active_payers(plain.invoice, "2025-08-31").collect())
+    )
