@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +38,7 @@ FAN_IN = 8
 PIECES_PER_BLOCK = 200_000
 CACHED_WORDS = 1_000_000
 SEPARATOR = "\x01"
+CLOSING = re.compile(rb"(?<=[a-z])([.,;:!?]+)(?=\s|$)")
 
 
 def encode_words(tokenizer, words: list[str], at_once: int = 1000) -> Iterator[bytes]:
@@ -72,7 +74,9 @@ class WordIds(dict):
     """Token ids of white-space separated words.
 
     The tokenizer never joins text across white space, so a word always has the
-    same ids and is encoded once while it stays in this table.
+    same ids and is encoded once while it stays in this table. It lower-cases
+    text and parts letters from punctuation, so capitals and punctuation behind
+    a word need no entries of their own.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -88,7 +92,10 @@ class WordIds(dict):
         """The ids of each text, end id included."""
         end = END_ID.to_bytes(4, "little")
         for first in range(0, len(texts), at_once):
-            split = [(text.as_py() or "").encode().split() for text in texts[first : first + at_once]]
+            split = [
+                CLOSING.sub(rb" \1", (text.as_py() or "").encode().lower()).split()
+                for text in texts[first : first + at_once]
+            ]
             self.learn(split)
             for tokens in split:
                 yield b"".join(map(self.__getitem__, tokens)) + end
