@@ -7,7 +7,9 @@ Manhattan distance of two such vectors never exceeds the bit distance of the
 fingerprints, and two vectors at distance two or less have a common grid point
 within one step of both. Every fingerprint therefore visits its own grid point
 and the neighbouring ones, and only those that meet another fingerprint there
-are verified.
+are verified. Two differing bits touch at most two of three groups of segments,
+so one group is equal in full: fingerprints meet only where its bits agree too,
+which keeps chance meetings rare in large corpora.
 
 Verification is exact and writes no pairs: fingerprints at most two bits apart
 share a value within one flipped bit of both, so each is linked to the smallest
@@ -35,6 +37,8 @@ from paylens.sources.workspace import checkpoint_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+# Bits of the three groups of segments.
+GROUPS = ((0, 20), (20, 40), (40, 64))
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -68,24 +72,35 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def _grid_points() -> str:
-    """SQL array of the grid points within one step of column ``point``, whose hexadecimal digits are the segment counts."""
+    """SQL array of the grid points within one step of ``point``, whose hexadecimal digits are the segments' counts.
+
+    Segments of the group in column ``part`` stay as they are; their steps are NULL.
+    """
     steps = [
-        f"{test} THEN point {sign} {1 << shift}L"
-        for shift in range(0, 64, 4)
-        for sign, test in (
-            ("+", f"WHEN (shiftright(point, {shift}) & 15) < 4"),
-            ("-", f"WHEN (shiftright(point, {shift}) & 15) > 0"),
-        )
+        f"CASE WHEN part != {part} AND (shiftright(point, {shift}) & 15) {test} THEN point {sign} {1 << shift}L END"
+        for part, (first, end) in enumerate(GROUPS)
+        for shift in range(first, end, 4)
+        for sign, test in (("+", "< 4"), ("-", "> 0"))
     ]
-    return "array_compact(array(point, " + ", ".join(f"CASE {step} END" for step in steps) + "))"
+    return f"array(point, {', '.join(steps)})"
 
 
 def close_fingerprints(nodes: DataFrame) -> DataFrame:
     """Edges (a, b) that connect exactly the distinct ``fingerprint`` values within MAX_BITS bits of each other."""
     # One bit of every segment, added over its four positions: each hexadecimal digit then holds a segment's count.
     counts = " + ".join(f"(shiftrightunsigned(fingerprint, {k}) & {0x1111111111111111}L)" for k in range(4))
-    cells = nodes.selectExpr("fingerprint", f"{counts} AS point").selectExpr(
-        "fingerprint", f"explode({_grid_points()}) AS cell"
+    # A count of partitions keeps this small table, which grows many rows, from being read in a few tasks.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = " ".join(
+        f"WHEN {part} THEN shiftrightunsigned(shiftleft(fingerprint, {64 - end}), {64 - end + first})"
+        for part, (first, end) in enumerate(GROUPS)
+    )
+    cells = (
+        nodes.repartition(tasks, "fingerprint")
+        .selectExpr("fingerprint", f"{counts} AS point", f"explode(sequence(0, {len(GROUPS) - 1})) AS part")
+        .selectExpr("fingerprint", "part", f"explode({_grid_points()}) AS near")
+        .filter("near IS NOT NULL")
+        .selectExpr("fingerprint", f"xxhash64(part, CASE part {bits} END, near) AS cell")
     )
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi"))
     candidates = cells.join(shared.filter("lo != hi").select("cell"), "cell").select("fingerprint").distinct()
