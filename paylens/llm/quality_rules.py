@@ -25,6 +25,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SAMPLE_ROWS = 2000
+SAMPLE_CHARACTERS = 10_000
 
 Measure = Callable[[str], Column]
 
@@ -98,17 +99,28 @@ RULES: dict[str, Callable[[Measure], Column]] = {
 def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejected documents per second, highest first, measured on up to ``sample_rows`` rows.
 
-    Only the order of evaluation depends on the sample, never a verdict.
+    Only the order of evaluation depends on the sample, never a verdict. So
+    the first rows that are found will do, up to SAMPLE_CHARACTERS of each.
     """
-    sample = docs.select("text").limit(sample_rows).persist()
+    spark = docs.sparkSession
+    rows = docs.select(F.substr("text", F.lit(1), F.lit(SAMPLE_CHARACTERS))).take(sample_rows)
+    sample = spark.createDataFrame(rows, "text string").persist()
+
+    def measured(value: Column) -> tuple[int, float]:
+        """The value's sum, and the shorter time of two runs, as the first one compiles code."""
+        seconds = []
+        for _ in range(2):
+            began = time.perf_counter()
+            total = sample.agg(F.sum(value)).first()[0] or 0
+            seconds.append(time.perf_counter() - began)
+        return total, min(seconds)
+
     try:
-        sample.count()
+        _, start_up = measured(F.length("text"))
         worth = {}
         for name, rule in RULES.items():
-            rejected = F.sum(rule(partial(measure, F.col("text"))).cast("int"))
-            began = time.perf_counter()
-            count = sample.agg(rejected).first()[0] or 0
-            worth[name] = count / (time.perf_counter() - began)
+            count, seconds = measured(rule(partial(measure, F.col("text"))).cast("int"))
+            worth[name] = count / max(seconds - start_up, 0.001)
     finally:
         sample.unpersist()
     return sorted(RULES, key=worth.get, reverse=True)
