@@ -30,7 +30,7 @@ from paylens.llm.text import id_remainder, labelled_sample, read_table
 TRAINING_ROWS = 4000
 SWITCH_PENALTY = 12.0
 FOREIGN_SCRIPT = -40.0
-BLOCK = 64
+BLOCK_WORDS_PER_LABEL = 16
 CACHED_WORDS = 400_000
 UNKNOWN = "und"
 
@@ -64,6 +64,14 @@ def script(letter: str) -> str:
     return _SCRIPTS[bisect_right(_STARTS, ord(letter)) - 1]
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case; signs such as ½ or Ⅷ are none."""
+    runs = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [run for found in runs if (run := "".join(filter(str.isalpha, found)))]
+
+
 def _triples(letters: str) -> list[str]:
     padded = f" {letters} "
     return [padded[i : i + 3] for i in range(len(letters))]
@@ -72,27 +80,26 @@ def _triples(letters: str) -> list[str]:
 def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """The best label of every word of several texts, laid end to end in ``scores`` (words x labels).
 
-    Texts are cut into blocks that are solved side by side for every label the
-    word before may have, then joined from first to last; the result is the
-    same as word by word.
+    Texts are cut into blocks. What a block adds is found side by side for every
+    label that the word before may have, then the blocks are joined from first
+    to last, and each is walked again with the label it was entered with. The
+    result is the same as word by word. Blocks grow with the number of labels,
+    so memory grows with words times labels.
     """
     labels = scores.shape[1]
-    blocks = -(-lengths // BLOCK)
+    size = BLOCK_WORDS_PER_LABEL * labels
+    blocks = -(-lengths // size)
     first_block = np.cumsum(blocks) - blocks
     inside = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    block, step = np.repeat(first_block, lengths) + inside // BLOCK, inside % BLOCK
-    padded = np.zeros((BLOCK, blocks.sum(), labels))
+    block, step = np.repeat(first_block, lengths) + inside // size, inside % size
+    padded = np.zeros((size, blocks.sum(), labels))
     padded[step, block] = scores
 
     # best[b, s, e]: best total over block b that ends with label e after a word labelled s.
-    best = np.where(np.eye(labels, dtype=bool), 0.0, -np.inf)[None].repeat(blocks.sum(), axis=0)
-    origin = np.empty((BLOCK, *best.shape), dtype=np.int16)
-    for k in range(BLOCK):
-        top = best.argmax(axis=2)
-        switched = np.take_along_axis(best, top[..., None], axis=2) - penalty
-        stay = best >= switched
-        origin[k] = np.where(stay, np.arange(labels), top[..., None])
-        best = np.where(stay, best, switched) + padded[k][:, None, :]
+    entered_with = np.where(np.eye(labels, dtype=bool), 0.0, -np.inf)
+    best = entered_with[None].repeat(blocks.sum(), axis=0)
+    for k in range(size):
+        best = np.maximum(best, best.max(axis=2, keepdims=True) - penalty) + padded[k][:, None, :]
 
     # Join blocks: totals[b, e] is the best total of the text up to block b's end; before[b, e] the label it entered with.
     before = np.zeros((blocks.sum(), labels), dtype=np.int64)
@@ -111,11 +118,19 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
         ends[here] = last[texts]
         last[texts] = before[here, last[texts]]
 
-    path = np.empty((BLOCK, blocks.sum()), dtype=np.int64)
-    rows, entered, label = np.arange(blocks.sum()), before[np.arange(blocks.sum()), ends], ends
-    for k in range(BLOCK - 1, -1, -1):
+    rows = np.arange(blocks.sum())
+    total = entered_with[before[rows, ends]]
+    origin = np.empty((size, *total.shape), dtype=np.int16)
+    for k in range(size):
+        top = total.argmax(axis=1)
+        switched = total[rows, top][:, None] - penalty
+        stay = total >= switched
+        origin[k] = np.where(stay, np.arange(labels), top[:, None])
+        total = np.where(stay, total, switched) + padded[k]
+    path, label = np.empty((size, len(rows)), dtype=np.int64), ends
+    for k in range(size - 1, -1, -1):
         path[k] = label
-        label = origin[k, rows, entered, label]
+        label = origin[k, rows, label]
     return path[step, block]
 
 
@@ -132,7 +147,7 @@ class LanguageModel:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """A row per word: its score per language, then its number of letters."""
-        letters = ["".join(LETTERS.findall(word.lower())) for word in words]
+        letters = ["".join(letter_runs(word)) for word in words]
         lengths = np.array([len(x) for x in letters], dtype=np.int64)
         scores = np.zeros((len(words), len(self.languages) + 1))
         scores[:, -1] = lengths
@@ -191,7 +206,7 @@ def fit(sample: list[tuple[str, str]]) -> LanguageModel | None:
     """A model from (text, language) pairs; None when there is no text with a letter."""
     words: dict[str, Counter] = {}
     for text, language in sample:
-        words.setdefault(language, Counter()).update(LETTERS.findall(text.lower()))
+        words.setdefault(language, Counter()).update(letter_runs(text))
     languages = sorted(language for language, seen in words.items() if seen)
     if not languages:
         return None

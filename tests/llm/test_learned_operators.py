@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -129,3 +130,19 @@ def test_wide_zip_directories_are_read(monkeypatch):
     assert b"PK\x06\x06" in stream.getvalue()
     package = web_archive.ZipPackage(stream, len(stream.getvalue()))
     assert [(place["id"], web_archive.parse_record(record)["payload"]) for place, record in package.records()] == [(1, b"text" * 50), (2, b"text" * 50)]
+
+
+def test_only_letters_have_a_language():
+    model = language_id.fit([("the cat sat here", "en"), ("der hund lag dort", "de")])
+    signs = "".join(chr(c) for c in range(0x3000) if not chr(c).isalpha())
+    found = [lang for lang, _, _ in model.label(["½", "² Ⅷ", signs, "cat½", ""])]
+    assert found == ["und", "und", "und", "en", "und"]
+
+
+def test_many_languages_need_little_memory():
+    scores = np.random.default_rng(2).random((60_000, 100))
+    tracemalloc.start()
+    path = language_id.best_path(scores, np.full(200, 300), 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(path) == len(scores) and peak < 8 * scores.nbytes
