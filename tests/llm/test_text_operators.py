@@ -2,6 +2,7 @@
 
 import collections
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -163,10 +164,34 @@ def test_a_name_has_one_surrogate_under_every_title(spark):
     assert len(set(rows[2].removeprefix("Mr. ").split(" and Mrs. "))) == 1
 
 
+def test_short_names_all_find_a_surrogate(spark):
+    names = [first + second for first in "BCDFGHJKLMNPQRSTVWXZ" for second in "aeiou"]
+    rows = surrogates.replace_personal_data(docs(spark, [f"Mr. {name}" for name in names]), "test key").collect()
+    found = {r.text.removeprefix("Mr. ") for r in rows}
+    assert len(found) == len(names) and not found & set(names)
+
+
+def test_a_surname_keeps_one_surrogate_after_drawing_again(spark):
+    # All two-letter names occur, so that "Li" has to draw again.
+    names = [first + second for first in "BCDFGHJKLMNPQRSTVWXZ" for second in "aeiou"]
+    texts = ["Mrs. Anna Li", "Mr. Li", *(f"Mr. {name}" for name in names)]
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs(spark, texts), "test key").collect()}
+    assert rows[0].split()[-1] == rows[1].split()[-1] == rows[2 + names.index("Li")].split()[-1]
+
+
+def test_names_keep_their_script(spark):
+    texts = ["Mr. Παπάς", "Mrs. Мария Иванова", "Mr. Արամ"]
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs(spark, texts), "test key").collect()}
+    for k, script in enumerate(("GREEK", "CYRILLIC", "ARMENIAN")):
+        letters = "".join(rows[k].split(" ")[1:])
+        assert rows[k] != texts[k] and all(script in unicodedata.name(letter) for letter in letters)
+
+
 def test_surrogates_cover_common_forms(spark):
     # All numbers and keys are made up for the test.
     secrets = [
         "+49 30 1234567", "+4930 1234567", "06 12 34 56 78", "+34 612 345 678", "5551234567", "030 1234567", "3782 822463 10005",
+        "078-05-1120", "GB29 NWBK 6016 1331 9268 19", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:fe23:4567:890a",
         "AKIA" + "Q7EXAMPLE2TESTXY", "ghp_" + "aB3dE" * 8, "sk-" + "Zx9Yw" * 6,
     ]
     plain = "On 2024-01-02 at 10:30 version 1.2.3 sold 1,234,567 in 1700000000 s"
@@ -175,6 +200,9 @@ def test_surrogates_cover_common_forms(spark):
     rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "test key").collect()}
     for k, secret in enumerate(secrets):
         assert rows[k] != secret and len(rows[k]) == len(secret), secret
+        if secret.count(":") > 1:
+            assert [c == ":" for c in rows[k]] == [c == ":" for c in secret]
+            continue
         assert [c.isdigit() for c in rows[k]] == [c.isdigit() for c in secret]
         assert [c.isupper() for c in rows[k]] == [c.isupper() for c in secret]
     assert rows[0][-7:] == rows[1][-7:] == rows[5][-7:]
@@ -188,6 +216,7 @@ def test_surrogates_cover_common_forms(spark):
 def test_packing_is_gapless_whole_and_tight(spark):
     tokenizer = packing.read_tokenizer()
     texts = [*ODD, *(prose(int(n), int(n)) for n in random.integers(1, 900, 150)), "it's a, b\x01c \x01"]
+    texts += ["Hello, World! (see a), b... É, x,y 5, Ünï; 'tis so!? it's. A.B. \u0130, a,\x0bb"]
     frame = docs(spark, texts).repartition(5)
     rows = packing.pack_documents(frame, tokenizer).collect()
     whole = packing.load_tokenizer(tokenizer)
