@@ -852,3 +852,44 @@ BY_REPORT.update(
         "payer_dispute_profile": PAYER_DISPUTE_PROFILE,
     }
 )
+
+
+APPEAL_RESOLUTION_CURVE = """
+WITH orders AS (SELECT id, client_id FROM invoice UNION ALL SELECT id, client_id FROM withdraw),
+latest AS (SELECT max(greatest(created_at, updated_at)) AS newest FROM appeal),
+ended AS (
+    SELECT client_id, greatest(floor((epoch_us(coalesce(updated_at, newest)) - epoch_us(created_at)) / 3600000000), 0)::BIGINT AS hours,
+           count(*) AS ended, count(updated_at) AS resolved
+    FROM appeal JOIN orders ON orders.id = order_id CROSS JOIN latest
+    WHERE client_id IS NOT NULL GROUP BY ALL
+),
+risk AS (
+    SELECT *, sum(ended) OVER (PARTITION BY client_id ORDER BY hours DESC)::BIGINT AS at_risk FROM ended
+),
+curve AS (
+    SELECT *, product(1 - resolved / at_risk) OVER (PARTITION BY client_id ORDER BY hours) AS open_share FROM risk
+)
+SELECT client_id, hours, at_risk, resolved, open_share FROM curve WHERE resolved > 0
+"""
+
+PAYIN_ATTEMPT_SESSIONS = """
+WITH marked AS (
+    SELECT *, coalesce(lag(status_id) OVER w = 2, false) OR lag(id) OVER w IS NULL
+              OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE AS begins
+    FROM invoice WHERE payer_id IS NOT NULL AND client_id IS NOT NULL
+    WINDOW w AS (PARTITION BY payer_id, client_id ORDER BY created_at, id)
+),
+numbered AS (
+    SELECT *, sum(begins::INT) OVER (PARTITION BY payer_id, client_id ORDER BY created_at, id) AS purchase FROM marked
+)
+SELECT arg_min(id, (created_at, id)) AS first_order_id, payer_id, client_id, min(created_at) AS started_at,
+       count(*) AS attempts, count(DISTINCT engine_id) AS engines,
+       arg_max(coalesce(status_id, 0) = 2, (created_at, id)) AS is_paid,
+       (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 60000000 AS minutes
+FROM numbered GROUP BY payer_id, client_id, purchase
+"""
+
+BY_REPORT |= {
+    "appeal_resolution_curve": APPEAL_RESOLUTION_CURVE,
+    "payin_attempt_sessions": PAYIN_ATTEMPT_SESSIONS,
+}

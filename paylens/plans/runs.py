@@ -18,6 +18,7 @@ from paylens.operators import appeals, orders, tickets
 from paylens.plans import (
     analytics,
     data_quality,
+    episodes,
     ingest,
     jobs,
     merchant_reports,
@@ -417,3 +418,18 @@ def stream_failure_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_payer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     result = streaming.payer_order_totals(_stream(spark, folder, "invoice"), _stream(spark, folder, "withdraw"))
     return _maintain(spark, folder, "stream_payer_order_totals", result, ["payer_id"])
+
+
+# Durations
+
+
+def appeal_resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.appeal_resolution_curve(_tables(spark, folder))
+
+
+def payin_attempt_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.payin_attempt_sessions(_tables(spark, folder).invoice)
+
+
+def engine_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.engine_outages(_tables(spark, folder))
