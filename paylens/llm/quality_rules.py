@@ -24,8 +24,8 @@ from paylens.llm.text import WHITE_SPACE, let, read_table, windows, words
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-SAMPLE_ROWS = 2000
-SAMPLE_CHARACTERS = 10_000
+SAMPLE_ROWS = 1000
+SAMPLE_CHARACTERS = 2_000
 
 Measure = Callable[[str], Column]
 
@@ -103,8 +103,11 @@ def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     the first rows that are found will do, up to SAMPLE_CHARACTERS of each.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.substr("text", F.lit(1), F.lit(SAMPLE_CHARACTERS))).take(sample_rows)
-    sample = spark.createDataFrame(rows, "text string").persist()
+    start = F.coalesce(F.substr("text", F.lit(1), F.lit(SAMPLE_CHARACTERS)), F.lit(""))
+    texts = [row.text for row in docs.select(start.alias("text")).take(sample_rows)]
+    if not texts:
+        return list(RULES)
+    sample = spark.sql("SELECT explode(:texts) AS text", {"texts": texts}).persist()
 
     def measured(value: Column) -> tuple[int, float]:
         """The value's sum, and the shorter time of two runs, as the first one compiles code."""
