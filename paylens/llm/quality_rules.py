@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.text import WHITE_SPACE, let, read_table, windows, words
+from paylens.sources.workspace import checkpoint_dir
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -107,7 +108,8 @@ def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     texts = [row.text for row in docs.select(start.alias("text")).take(sample_rows)]
     if not texts:
         return list(RULES)
-    sample = spark.sql("SELECT explode(:texts) AS text", {"texts": texts}).persist()
+    checkpoint_dir(spark)
+    sample = spark.sql("SELECT explode(:texts) AS text", {"texts": texts}).checkpoint()
 
     def measured(value: Column) -> tuple[int, float]:
         """The value's sum, and the shorter time of two runs, as the first one compiles code."""
@@ -118,14 +120,11 @@ def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
             seconds.append(time.perf_counter() - began)
         return total, min(seconds)
 
-    try:
-        _, start_up = measured(F.length("text"))
-        worth = {}
-        for name, rule in RULES.items():
-            count, seconds = measured(rule(partial(measure, F.col("text"))).cast("int"))
-            worth[name] = count / max(seconds - start_up, 0.001)
-    finally:
-        sample.unpersist()
+    _, start_up = measured(F.length("text"))
+    worth = {}
+    for name, rule in RULES.items():
+        count, seconds = measured(rule(partial(measure, F.col("text"))).cast("int"))
+        worth[name] = count / max(seconds - start_up, 0.001)
     return sorted(RULES, key=worth.get, reverse=True)
 
 
