@@ -6,6 +6,7 @@ import tracemalloc
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,84 @@ def test_next_id_probabilities_add_up_to_one():
     assert likely + whole(rest[0]) * len(rest) == pytest.approx(1, abs=1e-3)
 
 
+def small_model(seed=0):
+    draw = np.random.default_rng(seed)
+    ids = np.r_[np.arange(20), language_model.END]
+    counts = dict(zip(ids.tolist(), draw.integers(1, 50, len(ids)).tolist()))
+    pairs = np.zeros((language_model.CLASSES,) * 2, dtype=np.float32)
+    pairs[:21, :21] = draw.integers(0, 9, (21, 21))
+    model = language_model.build_model(counts, pairs, language_model.choose_classes(counts))
+    model.distance[:] = draw.normal(size=len(model.distance)) / 4
+    model.prepare()
+    lengths = np.array([1, 70, 3, 300, 64, 200])
+    texts = [np.r_[draw.integers(0, 20, n - 1), language_model.END].astype(np.int32) for n in lengths]
+    return model, texts, lengths
+
+
+def test_attention_in_blocks_equals_one_position_at_a_time():
+    model, texts, lengths = small_model()
+    size, block, end = language_model.SIZE, language_model.BLOCK, language_model.END
+    row = lambda k, part: model.weights[model.row_of[k], part * size : (part + 1) * size]
+    vector = lambda ids, k, part: row(ids[k - 1] if k else end, part) + row(ids[k - 2] if k > 1 else end, part + 1)
+    begin = 0
+    for ids, found in zip(texts, model.log10(np.concatenate(texts), lengths)):
+        total = 0.0
+        for k, right in enumerate(ids):
+            current = ids[k - 1] if k else end
+            counted = np.exp(model.weights[model.row_of[current], -1])
+            offers = counted * model.follows[model.class_of[current], model.class_of[right]] * model.share[right]
+            for j in range(max(0, (begin + k) // block * block - language_model.CONTEXT - begin), k):
+                score = np.array([vector(ids, k, 0) @ vector(ids, j, 2)])
+                weight = language_model.nearly_exp(score)[0] * np.exp(model.distance[k - j - 1])
+                counted += weight
+                offers += weight * (ids[j] == right)
+            total += np.log10(offers / counted)
+        assert found == pytest.approx(total, rel=1e-4)
+        begin += len(ids)
+
+
+def test_training_follows_the_slope_of_the_likelihood():
+    model, texts, lengths = small_model(seed=1)
+    ids = np.concatenate(texts)[:576]
+    lengths = np.r_[lengths[:-1], 576 - lengths[:-1].sum()]
+    rows, slope, by_distance = language_model.gradient(model, model.stream(ids, lengths), 0, 9)
+    likelihood = lambda: model.log10(ids, lengths).sum() * np.log(10)
+    for column in (3, 40, 70, 100, -1):
+        at = int(np.abs(slope[:, column]).argmax())
+        before = model.weights[rows[at], column]
+        model.weights[rows[at], column] = before + 0.02
+        above = likelihood()
+        model.weights[rows[at], column] = before - 0.02
+        assert (above - likelihood()) / 0.04 == pytest.approx(slope[at, column], rel=0.15)
+        model.weights[rows[at], column] = before
+    trainer, start = language_model.Trainer(model), likelihood()
+    for _ in range(20):
+        trainer.learn(ids, lengths)
+    trainer.model.prepare()
+    assert trainer.model.log10(ids, lengths).sum() * np.log(10) > start and likelihood() == start
+
+
+def test_spelled_words_differ_and_keep_their_ids():
+    table = language_model.Speller(read_tokenizer())
+    words = ["word", "word,", "word,,", "word", ",", "wor", "d", "É", "é", "ÉT", "Ét", "éT", "x\u00a0y", "a.b.", "\x01", "1,", "É,"]
+    numbers = table.read(pa.array([" ".join(words), None, "word"]))
+    ids, lengths = table.spelled(numbers)
+    assert lengths[1] == 1 and (numbers == 0).sum() == 3 and len(numbers) == len(words) + 4
+    spelled = {word: table.spelled(np.array([number, 0]))[0].tobytes() for word, number in zip(words, numbers)}
+    assert len(set(spelled.values())) == len({word.encode().lower() for word in words})
+    alone = table.spell([word.encode().lower() for word in words])
+    assert alone[0].tolist() == ids[: lengths[0] - 1].tolist() and alone[1].sum() == lengths[0] - 1
+
+
+def test_language_model_of_empty_tables(spark):
+    rows = frame(spark, ["some words", None])
+    nothing = language_model.score_texts(rows.limit(0), F.lit(True), read_tokenizer())
+    untrained = language_model.score_texts(rows, F.lit(False), read_tokenizer()).collect()
+    assert nothing.count() == 0
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in sorted(untrained, key=lambda r: r.doc_id)] == [(3, 0, 0), (1, 0, 0)]
+    assert all(r.score < 0 for r in untrained)
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long, other = "<p>ö</p>" * 200, "<b>x</b>" * 300
     rows = [(1, "http://a", long), (2, "http://b c\n", long), (3, None, other), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", long)]
