@@ -68,14 +68,38 @@ def _words(text: Column) -> Column:
 
 
 def _hashes(text: Column, short: list[int]) -> Column:
-    """Hashes of a text's windows, as templates and with their values, and of its runs of the ``short`` lengths."""
-    return let(
-        _spaced(text),
-        lambda spaced: F.concat(
-            let(_words(_plain(_marked(spaced))), lambda t: windows(t, WINDOW)),
-            let(_words(_values(spaced)), lambda v: F.concat(*(windows(v, length) for length in [WINDOW, *short]))),
-        ),
-    )
+    """Hashes of a text's windows, as templates and with their values, and of its runs of the ``short`` lengths.
+
+    Templates differ from values only in words with a placeholder, so only windows around those are hashed again.
+    """
+
+    def around_slots(t: Column, v: Column) -> Column:
+        last = F.size(t) - WINDOW  # start of the last window
+        slots = F.filter(F.transform(t, lambda word, i: F.when(_is_marked(word), i)), lambda i: i.isNotNull())
+        starts = F.flatten(
+            F.transform(slots, lambda i: F.sequence(F.greatest(i - (WINDOW - 1), F.lit(0)), F.least(i, last)))
+        )
+        hashes = F.transform(F.array_distinct(starts), lambda start: F.xxhash64(F.slice(v, start + 1, WINDOW)))
+        return F.when(last >= 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    def cut(spaced: Column) -> Column:
+        marked = let(_marked(spaced), lambda x: F.struct(x.alias("text"), _is_marked(x).alias("has_slots")))
+        return let(
+            marked,
+            lambda m: let(
+                _words(_plain(m["text"])),
+                lambda t: let(
+                    F.when(m["has_slots"], _words(_values(spaced))).otherwise(t),
+                    lambda v: F.concat(
+                        windows(t, WINDOW),
+                        F.when(m["has_slots"], around_slots(t, v)).otherwise(F.array().cast("array<bigint>")),
+                        *(windows(v, length) for length in short),
+                    ),
+                ),
+            ),
+        )
+
+    return let(_spaced(text), cut)
 
 
 def _aligned_windows(texts: DataFrame, key: str, short: list[int] | None = None) -> DataFrame:
@@ -120,8 +144,12 @@ def _aligned_windows(texts: DataFrame, key: str, short: list[int] | None = None)
     return found.withColumn("plain", plain & (F.size("words") == WINDOW))
 
 
+def _is_marked(text: Column) -> Column:
+    return text.contains(NAME) | text.contains(NUMBER) | text.contains(UNIT)
+
+
 def _is_slot(word: Column) -> Column:
-    return word["t"].rlike(f"[{NAME}{NUMBER}{UNIT}]")
+    return _is_marked(word["t"])
 
 
 def _consistent(windows_found: Column) -> Column:

@@ -7,8 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.llm import decontamination, packing, quality_rules, simhash, surrogates
+from paylens.llm import text as text_helpers
 
 random = np.random.default_rng(3)
 VOCABULARY = ["".join(random.choice(list("abcdefgh"), 5)) for _ in range(300)]
@@ -242,3 +244,15 @@ def test_tokenizer_folder_is_needed(monkeypatch):
     monkeypatch.delitem(os.environ, "TOKENIZER_DIR", raising=False)
     with pytest.raises(KeyError):
         packing.read_tokenizer()
+
+
+def test_windows_around_values_are_hashed_with_and_without_them(spark):
+    text = "We saw that Anna paid 12 euros for it, then she left at once and went home for 3 days"
+    rows = spark.createDataFrame([(text,), ("She paid 12",), ("no values in these seven words here",), ("",), (None,)], "text string")
+    spaced = decontamination._spaced(F.col("text"))
+    both = F.concat(
+        text_helpers.windows(decontamination._words(decontamination._plain(decontamination._marked(spaced))), 5),
+        text_helpers.windows(decontamination._words(decontamination._values(spaced)), 5),
+    )
+    for found, wanted in rows.select(decontamination._hashes(F.col("text"), []), both).collect():
+        assert set(found) == set(wanted)
