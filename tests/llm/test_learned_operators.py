@@ -165,6 +165,17 @@ def test_training_follows_the_slope_of_the_likelihood():
     assert trainer.model.log10(ids, lengths).sum() * np.log(10) > start and likelihood() == start
 
 
+def test_every_training_text_changes_the_weights_of_its_ids(spark):
+    vocabulary = language_model.load_tokenizer(read_tokenizer()).get_vocab()
+    words = sorted(w[:-4] for w in vocabulary if w.endswith("</w>") and len(w) > 9 and w[:-4].isascii() and w[:-4].isalpha())[:60]
+    rows = frame(spark, [f"{word} {word} {word}" for word in words]).repartition(3)
+    model = language_model.count_model(language_model.corpus_counts(rows, read_tokenizer()))
+    before = model.weights.copy()
+    language_model.train(model, rows, read_tokenizer())
+    changed = (model.weights != before).any(axis=1)
+    assert len(changed) > 60 and changed[:-1].all()  # the last row is that of ids which no text has
+
+
 def test_spelled_words_differ_and_keep_their_ids():
     table = language_model.Speller(read_tokenizer())
     words = ["word", "word,", "word,,", "word", ",", "wor", "d", "É", "é", "ÉT", "Ét", "éT", "x\u00a0y", "a.b.", "\x01", "1,", "É,"]
