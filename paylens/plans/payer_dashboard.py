@@ -89,7 +89,8 @@ def payer_order_stats(tables: Tables, cohort: DataFrame, start, end, ordered: bo
     ``cohort`` is a DataFrame with a ``payer_id`` text column (repeats do not
     matter). Orders are aggregated before they are matched with it, so a payer
     with very many orders is combined where they are read. ``banking_details_issued_count`` is NULL when no order had
-    details issued. With ``ordered`` the rows come most successful first.
+    details issued. With ``ordered`` the rows come most successful first, equally successful ones by their key: most rows
+    have the same few success counts, which alone could not be dealt over more than a few tasks.
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
     orders = orders_in_period(tables, start, end, by_payer=True).withColumn("week", dates.week_index("created_at", start))
@@ -102,7 +103,7 @@ def payer_order_stats(tables: Tables, cohort: DataFrame, start, end, ordered: bo
         F.min("created_at").alias("first_order_date"),
     )
     stats = stats.join(_members(cohort), "payer_id", "left_semi")
-    return stats.orderBy(F.desc("success_orders")) if ordered else stats
+    return stats.orderBy(F.desc("success_orders"), *PAYER_KEY, "week") if ordered else stats
 
 
 def order_owners(tables: Tables) -> DataFrame:

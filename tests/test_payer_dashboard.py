@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from paylens import schemas
-from paylens.plans.payer_dashboard import active_payers, payer_metrics
+from paylens.plans.payer_dashboard import active_payers, payer_metrics, payer_order_stats
 from paylens.sources.tables import Tables
 
 
@@ -152,3 +152,11 @@ def test_daily_cohort_size_matches_brute_force(spark):
             and created.date() >= day - dt.timedelta(days=30 if status == 2 else 7)
         }
         assert got[day] == len(active), day
+
+
+def test_equally_successful_payers_come_in_order(spark):
+    # With a total order, many equal counts are sorted in many tasks instead of one.
+    invoices = [_invoice(i, 100 + i * 37 % 80, 2 + i % 2, 1, dt.datetime(2025, 1, 7)) for i in range(80)]
+    cohort = spark.createDataFrame([(str(100 + i),) for i in range(80)], "payer_id string")
+    rows = payer_order_stats(_tables(spark, invoices), cohort, "2025-01-01", "2025-01-31").collect()
+    assert len(rows) == 80 and rows == sorted(rows, key=lambda r: (-r.success_orders, r.payer_id))
