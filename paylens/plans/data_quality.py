@@ -72,31 +72,20 @@ def order_id_collisions(tables: Tables) -> DataFrame:
     shared = tables.invoice.select("id", F.col("created_at").alias("invoice_created_at")).join(
         tables.withdraw.select("id", F.col("created_at").alias("withdraw_created_at")), "id", "inner"
     ).withColumnRenamed("id", "order_id")
-    ids = shared.select("order_id")
-    ticket_rows = (
-        parsed_tickets(tables.ticket.select("ticket_info"))
-        .where(F.col("order_id").isNotNull())
-        .select("order_id")
-        .join(ids, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("ticket_rows"))
-    )
-    appeals = (
-        tables.appeal.select("order_id")
-        .join(ids, "order_id", "left_semi")
+    # References are counted for all ids, so that the two order tables are joined only once.
+    tickets = parsed_tickets(tables.ticket.select("ticket_info")).select("order_id", F.lit(True).alias("_ticket"))
+    references = tickets.unionByName(tables.appeal.select("order_id", F.lit(False).alias("_ticket")))
+    counts = (
+        references.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("appeals"))
+        .agg(F.count_if("_ticket").alias("ticket_rows"), F.count_if(~F.col("_ticket")).alias("appeals"))
     )
-    return (
-        shared.join(ticket_rows, "order_id", "left")
-        .join(appeals, "order_id", "left")
-        .select(
-            "order_id",
-            "invoice_created_at",
-            "withdraw_created_at",
-            F.coalesce("ticket_rows", F.lit(0)).alias("ticket_rows"),
-            F.coalesce("appeals", F.lit(0)).alias("appeals"),
-        )
+    return shared.join(counts, "order_id", "left").select(
+        "order_id",
+        "invoice_created_at",
+        "withdraw_created_at",
+        F.coalesce("ticket_rows", F.lit(0)).alias("ticket_rows"),
+        F.coalesce("appeals", F.lit(0)).alias("appeals"),
     )
 
 

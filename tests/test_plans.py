@@ -73,6 +73,18 @@ def test_orders_are_combined_before_the_cohort_is_matched(spark):
     assert not any("Exchange hashpartitioning" in line for line in below[first:])
 
 
+def _plan_of_large_tables(spark, report) -> str:
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(report(spark, str(data_root() / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_colliding_ids_are_found_by_one_join_of_the_order_tables(spark):
+    assert _plan_of_large_tables(spark, runs.order_id_collisions).count("SortMergeJoin") == 2
+
+
 @pytest.mark.parametrize(
     ("report", "documents"),
     [
