@@ -150,8 +150,9 @@ def daily_active_cohort_size(invoice: DataFrame, start, end, success_days: int =
 
     A pay-in created on day ``c`` keeps its payer active on days ``c`` to
     ``c + recent_days``, or to ``c + success_days`` when it succeeded. Each
-    payer's activity spans are merged into disjoint runs (a window per payer
-    over at most one row per day), each run adds +1 on its first day and -1
+    payer's activity spans are made disjoint (a window per payer over at most
+    one row per day): a span lasts as long as it or an earlier one reaches,
+    but ends where the next one begins. Each adds +1 on its first day and -1
     after its last, and a running sum over the days of the period gives the
     count. No row is expanded per covered day and no distinct count is
     needed.
@@ -164,17 +165,15 @@ def daily_active_cohort_size(invoice: DataFrame, start, end, success_days: int =
         F.date_add(F.col("first_day"), F.max(span)).alias("last_day")
     )
     by_payer = Window.partitionBy("payer_id").orderBy("first_day")
-    reach = F.max("last_day").over(by_payer.rowsBetween(Window.unboundedPreceding, -1))
-    runs = spans.withColumn("_new", (reach.isNull() | (F.col("first_day") > F.date_add(reach, 1))).cast("int"))
-    runs = runs.withColumn("_run", F.sum("_new").over(by_payer.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = runs.groupBy("payer_id", "_run").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-    clipped = merged.select(
+    reach = F.max("last_day").over(by_payer.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.lead("first_day").over(by_payer)
+    disjoint = spans.select("first_day", F.least(F.date_add(reach, 1), following).alias("after"))
+    clipped = disjoint.select(
         F.greatest(F.col("first_day"), F.lit(start)).alias("first_day"),
-        F.least(F.col("last_day"), F.lit(end)).alias("last_day"),
-    ).where(F.col("first_day") <= F.col("last_day"))
-    changes = clipped.select(F.col("first_day").alias("day"), F.lit(1).alias("change")).unionByName(
-        clipped.select(F.date_add(F.col("last_day"), 1).alias("day"), F.lit(-1).alias("change"))
-    )
+        F.least(F.col("after"), F.date_add(F.lit(end), 1)).alias("after"),
+    ).where(F.col("first_day") < F.col("after"))
+    change = lambda day, by: F.struct(F.col(day).alias("day"), F.lit(by).alias("change"))
+    changes = clipped.select(F.inline(F.array(change("first_day", 1), change("after", -1))))
     per_day = changes.groupBy("day").agg(F.sum("change").alias("change"))
     days = _day_range(invoice.sparkSession, start, end)
     # One row per day of the period: the running sum's window is bounded by the period length.

@@ -85,6 +85,10 @@ def test_colliding_ids_are_found_by_one_join_of_the_order_tables(spark):
     assert _plan_of_large_tables(spark, runs.order_id_collisions).count("SortMergeJoin") == 2
 
 
+def test_daily_cohort_size_reads_the_payins_once(spark):
+    assert _plan_of_large_tables(spark, runs.daily_active_cohort_size).count("Scan parquet") == 1
+
+
 @pytest.mark.parametrize(
     ("report", "documents"),
     [
