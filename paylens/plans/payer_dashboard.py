@@ -22,7 +22,7 @@ from paylens import schemas
 from paylens.functions import dates
 from paylens.functions.measures import count_where, ratio, sum_where, zero_if_null
 from paylens.functions.failure_causes import SUCCESS_STATUS
-from paylens.operators.orders import orders_in_period, unified_orders
+from paylens.operators.orders import orders_in_period, raw_orders, unified_orders, with_names
 from paylens.operators.tickets import latest_ticket_per_order, ticket_order_ids
 from paylens.sources.tables import Tables
 
@@ -125,9 +125,11 @@ def payer_ticket_stats(tables: Tables, start, end) -> DataFrame:
     """
     start, end = dates.check_period(start, end, allow_reversed=True)
     latest = latest_ticket_per_order(tables.ticket, start, end)
-    owners = unified_orders(tables, by_payer=True).select("order_id", *PAYER_KEY)
-    joined = latest.join(owners, "order_id", "inner").withColumn("week", dates.week_index("created_at", start))
-    keyed = joined.where(F.col("payer_id").isNotNull() & F.col("currency").isNotNull() & F.col("client_name").isNotNull())
+    # Names are attached to the orders that have a ticket; all others are shuffled with their ids alone.
+    owners = raw_orders(tables, by_payer=True).select("order_id", "order_type", "payer_id", "client_id", "currency_id")
+    owned = latest.join(owners.where(F.col("payer_id").isNotNull()), "order_id", "inner")
+    joined = with_names(owned, tables).withColumn("week", dates.week_index("created_at", start))
+    keyed = joined.where(F.col("currency").isNotNull() & F.col("client_name").isNotNull())
     return keyed.groupBy(*PAYER_KEY, "week").agg(
         F.count(F.lit(1)).alias("tickets_count"),
         count_where(F.col("has_decline_reason")).alias("count_rejected_tickets"),
