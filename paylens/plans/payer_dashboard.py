@@ -192,8 +192,12 @@ def payer_metrics(tables: Tables, cohort: DataFrame, start, end, ticket_scope: s
         zero_if_null(F.sum("count_rejected_tickets")).alias("count_rejected_tickets"),
     ]
     if ticket_scope == "week":
-        joined = stats.join(tickets, [*PAYER_KEY, "week"], "left")
-        metrics = joined.groupBy(*PAYER_KEY).agg(*order_measures, *ticket_measures)
+        # The cohort join leaves the orders dealt by payer. Tickets dealt alike meet them by grouping, which unlike a
+        # join on the whole key moves neither again. Each side has one row per key and week, so max takes its value.
+        both = stats.unionByName(tickets.repartition("payer_id"), allowMissingColumns=True)
+        measures = [F.max(c).alias(c) for c in both.columns if c not in (*PAYER_KEY, "week")]
+        weeks = both.groupBy(*PAYER_KEY, "week").agg(*measures).where(F.col("total_orders").isNotNull())
+        metrics = weeks.groupBy(*PAYER_KEY).agg(*order_measures, *ticket_measures)
     else:
         period_stats = stats.groupBy(*PAYER_KEY).agg(*order_measures)
         period_tickets = tickets.groupBy(*PAYER_KEY).agg(

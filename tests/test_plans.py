@@ -89,6 +89,10 @@ def test_daily_cohort_size_reads_the_payins_once(spark):
     assert _plan_of_large_tables(spark, runs.daily_active_cohort_size).count("Scan parquet") == 1
 
 
+def test_payer_metrics_are_not_shuffled_again_after_the_cohort_is_matched(spark):
+    assert "Exchange" not in _plan_of_large_tables(spark, runs.payer_metrics).split("LeftSemi")[0]
+
+
 @pytest.mark.parametrize(
     ("report", "documents"),
     [
