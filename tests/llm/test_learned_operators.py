@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.llm import compression_quality, language_id, language_model, toxicity, web_archive
-from paylens.llm.packing import read_tokenizer
+from paylens.llm.packing import encode_words, read_tokenizer
 
 random = np.random.default_rng(5)
 ODD = [None, "", "\n ", "!?", "x " * 3000]
@@ -188,6 +188,27 @@ def test_spelled_words_differ_and_keep_their_ids():
     assert alone[0].tolist() == ids[: lengths[0] - 1].tolist() and alone[1].sum() == lengths[0] - 1
 
 
+def test_texts_are_spelled_once_for_counting_and_training(spark):
+    rows = frame(spark, ["some words, some Wörter", None, "words", "x"]).repartition(1)
+    spelled = language_model.spell_texts(rows, read_tokenizer()).checkpoint()
+    counts = lambda texts: sorted(map(tuple, language_model.corpus_counts(texts, read_tokenizer()).collect()))
+    assert counts(spelled) == counts(rows) and language_model.spell_texts(spelled, read_tokenizer()) is spelled
+    table = language_model.Speller(read_tokenizer())
+    ids, lengths = table.spelled(table.read(pa.array([r.text for r in rows.collect()])))
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in spelled.collect()])
+    ((_, found, sizes, starts),) = language_model.read_spelled(iter([batch]))
+    assert found.tolist() == ids.tolist() and sizes.tolist() == lengths.tolist() and len(starts) == 10  # six words and four ends
+    # New words may all consist of known parts.
+    assert len(table.read(pa.array(["x,"]))) == 2
+
+
+def test_plain_words_are_spelled_as_by_the_whole_tokenizer():
+    table = language_model.Speller(read_tokenizer())
+    letters = [chr(k) for k in range(0x61, 0x250) if chr(k).isalpha() and chr(k).lower() == chr(k)]
+    words = ["straße", "übermäßig", "wordlike", "naïve,", "x1", *letters, *(f"a{k}b" for k in letters)]
+    assert list(table.encode(words)) == list(encode_words(table.tokenizer, words))
+
+
 def test_language_model_of_empty_tables(spark):
     rows = frame(spark, ["some words", None])
     nothing = language_model.score_texts(rows.limit(0), F.lit(True), read_tokenizer())
